@@ -67,6 +67,6 @@ def events_control_totals(spark: SparkSession, root: str) -> DataFrame:
     n_windows = windows.speed_windows(resp.readings(c)).agg(F.count(F.lit(1)).alias("windows"))
     names = ["responses", "readings", resp.HTTP_STATUS, resp.TRANSPORT_ERROR, resp.MALFORMED_JSON,
              resp.BAD_FIELD, "speed_zero", "sum_speed", "sum_vehicle_count", "windows"]
-    both = totals.crossJoin(n_windows)  # two one-row aggregates
+    both = totals.withColumn("_one", F.lit(1)).join(n_windows.withColumn("_one", F.lit(1)), "_one")
     stack = ", ".join(f"'{n}', cast(`{n}` as bigint)" for n in names)
     return both.selectExpr(f"stack({len(names)}, {stack}) as (quantity, value)")
