@@ -78,21 +78,29 @@ def cycle_times(responses: DataFrame) -> DataFrame:
             .agg(F.min("poll_ts").alias("_cycle_ts")))
 
 
-def stamp_cycle(responses: DataFrame) -> DataFrame:
-    """Fill a missing ``poll_ts`` from its cycle, else from ``landed_ts``.
+def stamp_from(responses: DataFrame, cycles: DataFrame) -> DataFrame:
+    """Fill a missing ``poll_ts`` from its cycle in ``cycles`` (collector_id,
+    cycle_seq, _cycle_ts), else from ``landed_ts``; ``stamped_late`` marks the
+    rows that fell back to ``landed_ts``.
 
     Rows that carry a time pass through without a join; only the few rows
     missing one are joined to the per-cycle table.
     """
-    has_ts = responses.where(F.col("poll_ts").isNotNull())
+    has_ts = responses.where(F.col("poll_ts").isNotNull()).withColumn("stamped_late", F.lit(False))
     missing = responses.where(F.col("poll_ts").isNull())
-    filled = (missing.join(cycle_times(responses), ["collector_id", "cycle_seq"], "left")
+    filled = (missing.join(cycles, ["collector_id", "cycle_seq"], "left")
+              .withColumn("stamped_late", F.col("_cycle_ts").isNull())
               .withColumn("poll_ts", F.coalesce("_cycle_ts", "landed_ts"))
               .drop("_cycle_ts")
-              .select(*responses.columns))
+              .select(*responses.columns, "stamped_late"))
     return has_ts.unionByName(filled)
 
 
+def stamp_cycle(responses: DataFrame) -> DataFrame:
+    """Fill a missing ``poll_ts`` from its cycle, else from ``landed_ts``."""
+    return stamp_from(responses, cycle_times(responses)).drop("stamped_late")
+
+
 def road_dimension(road_points: DataFrame) -> DataFrame:
     """Registry columns readings carry, with coordinates formatted once per point."""
     return road_points.select(
@@ -124,19 +132,33 @@ def with_reading_values(df: DataFrame, seed: int | None = noise.DEFAULT_SEED) ->
         traffic.jitter_count(F.col("free_flow_speed"), F.col("speed"), count_noise)))
 
 
+NARROW_INPUT = ["msg_id", "location_id", "poll_ts", "status_code", "body", "collector_id", "cycle_seq", "landed_ts"]
+
+
+def narrow(responses: DataFrame) -> DataFrame:
+    """Landing rows with the body parsed into narrow columns and dropped."""
+    return parse_flow(responses.select(*NARROW_INPUT))
+
+
+def finish(stamped: DataFrame, dimension: DataFrame, seed: int | None = noise.DEFAULT_SEED,
+           broadcast_dimension: bool | None = None) -> DataFrame:
+    """Attach the road point, give the reject reason and the reading values."""
+    if broadcast_dimension is None:
+        joined = join_dimension(stamped, dimension, "location_id", "left")
+    else:
+        joined = stamped.join(F.broadcast(dimension) if broadcast_dimension else dimension, "location_id", "left")
+    with_reason = joined.withColumn("reason", reason_column())
+    return with_reading_values(with_reason, seed)
+
+
 def classify(responses: DataFrame, road_points: DataFrame, seed: int | None = noise.DEFAULT_SEED,
              deduplicate: bool = True) -> DataFrame:
     """One row per distinct ``msg_id`` with ``reason`` (null for a reading)
     and all reading and reject columns."""
-    narrow = parse_flow(responses.select(
-        "msg_id", "location_id", "poll_ts", "status_code", "body",
-        "collector_id", "cycle_seq", "landed_ts"))
+    rows = narrow(responses)
     if deduplicate:
-        narrow = dedupe_by(narrow, "msg_id")
-    stamped = stamp_cycle(narrow)
-    joined = join_dimension(stamped, road_dimension(road_points), "location_id", "left")
-    with_reason = joined.withColumn("reason", reason_column())
-    return with_reading_values(with_reason, seed)
+        rows = dedupe_by(rows, "msg_id")
+    return finish(stamp_cycle(rows), road_dimension(road_points), seed)
 
 
 def readings(classified: DataFrame) -> DataFrame:

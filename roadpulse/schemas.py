@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType, DoubleType, IntegerType, LongType, StringType, StructField,
+    ArrayType, BooleanType, DoubleType, IntegerType, LongType, StringType, StructField,
     StructType, TimestampType, TimestampNTZType,
 )
 
@@ -86,3 +86,49 @@ READING_CSV = _s(
 )
 
 BOOL = BooleanType()
+
+ENRICHED = _s(
+    ("msg_id", LongType()), ("location_id", LongType()), ("poll_ts", TimestampType()),
+    ("location_name", StringType()), ("lat", DoubleType()), ("lon", DoubleType()),
+    ("coordinates", StringType()), ("raw_speed", LongType()), ("free_flow_speed", LongType()),
+    ("speed", LongType()), ("vehicle_count", LongType()), ("travel_time", LongType()),
+    ("confidence", DoubleType()),
+)
+
+LANDING_EXTRA = [("landed_ts", TimestampType()), ("collector_id", StringType()), ("cycle_seq", LongType())]
+
+# Readings as stored by the enrichment stream: enriched columns plus landing time.
+READINGS_TABLE = _s(*[(f.name, f.dataType) for f in ENRICHED.fields], *LANDING_EXTRA)
+
+REJECTS_TABLE = _s(
+    ("msg_id", LongType()), ("location_id", LongType()), ("poll_ts", TimestampType()),
+    ("location_name", StringType()), ("status_code", IntegerType()), ("reason", StringType()),
+    *LANDING_EXTRA,
+)
+
+# Parsed landing rows still waiting for their cycle's time.
+PENDING = _s(
+    ("msg_id", LongType()), ("location_id", LongType()), ("poll_ts", TimestampType()),
+    ("status_code", IntegerType()), ("collector_id", StringType()), ("cycle_seq", LongType()),
+    ("landed_ts", TimestampType()), ("json_ok", BooleanType()), ("segment_ok", BooleanType()),
+    ("segment_keys", ArrayType(StringType())), ("has_free_flow_key", BooleanType()),
+    ("raw_speed", LongType()), ("free_flow_speed", LongType()), ("travel_time", LongType()),
+    ("confidence", DoubleType()),
+)
+
+CYCLES = _s(("collector_id", StringType()), ("cycle_seq", LongType()), ("_cycle_ts", TimestampType()))
+
+HUB_READINGS = _s(
+    ("sequence_number", LongType()), ("location_id", LongType()), ("reading_ts", TimestampType()),
+    ("location_name", StringType()), ("coordinates", StringType()), ("speed", LongType()),
+    ("vehicle_count", LongType()), ("enqueued_ts", TimestampType()),
+)
+
+HUB_REJECTS = _s(("sequence_number", LongType()), ("msg_key", StringType()), ("payload", StringType()),
+                 ("reason", StringType()))
+
+INCIDENT_STATE = _s(
+    ("incident_id", LongType()), ("location_id", LongType()), ("revision", IntegerType()),
+    ("logged_ts", TimestampType()), ("status", StringType()), ("kind", StringType()),
+    ("severity", IntegerType()), ("note", StringType()),
+)
