@@ -8,13 +8,28 @@ text and bare NaN/Infinity are not JSON, so those reader leniencies are off.
 from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
-from pyspark.sql.types import MapType, StringType, StructType
+from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _TEXT_MAP = MapType(StringType(), StringType())
 
 
+_CORRUPT = "_corrupt"
+_CHECK = {**STRICT, "columnNameOfCorruptRecord": _CORRUPT}
+
+
+def is_json_object(text: Column) -> Column:
+    """True when the text begins with one complete JSON object (strictly:
+    double quotes, no NaN, no leading zeros); text after it is allowed.
+
+    Parses against a schema holding only the corrupt-record column, so the
+    reader tokenizes the whole object without materializing any value.
+    """
+    parsed = F.from_json(text, StructType([StructField(_CORRUPT, StringType())]), _CHECK)
+    return F.coalesce(parsed.isNotNull() & parsed.getField(_CORRUPT).isNull(), F.lit(False))
+
+
 def object_members(text: Column) -> Column:
     """Map of the leading JSON object's members to their raw text; null unless
     the text begins with one complete JSON object."""

@@ -34,7 +34,7 @@ def decode(messages: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Messages with decoded fields and ``reason`` (null for a reading)."""
     rows = dedupe_by(messages, "sequence_number") if deduplicate else messages
     p = jsontext.parse_struct(F.col("payload"), PAYLOAD)
-    out = (rows.withColumn("_ok", jsontext.object_members(F.col("payload")).isNotNull())
+    out = (rows.withColumn("_ok", jsontext.is_json_object(F.col("payload")))
            .withColumn("_p", p)
            .withColumn("_ts_text", F.col("_p.timestamp"))
            .withColumn("reading_ts", reading_time(F.col("_ts_text"))))

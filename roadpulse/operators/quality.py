@@ -145,7 +145,7 @@ def redelivery_report(responses: DataFrame) -> DataFrame:
 
 
 def body_key_profile(responses: DataFrame) -> DataFrame:
-    parsed = resp.parse_flow(responses.select("msg_id", "body", "landed_ts"))
+    parsed = resp.parse_flow(responses.select("msg_id", "body", "landed_ts"), with_keys=True)
     unique = resp.dedupe_by(parsed, "msg_id").where(F.col("segment_ok"))
     key_set = F.array_join(F.array_sort(F.array_distinct("segment_keys")), ",")
     return (unique.groupBy(key_set.alias("key_set"))

@@ -37,32 +37,35 @@ REASONS = [TRANSPORT_ERROR, HTTP_STATUS, MALFORMED_JSON, BAD_FIELD, UNKNOWN_LOCA
 OK_STATUS = 200
 
 
-def parse_flow(responses: DataFrame, body: str = "body", keep_body: bool = False) -> DataFrame:
+def parse_flow(responses: DataFrame, body: str = "body", keep_body: bool = False,
+               with_keys: bool = False) -> DataFrame:
     """Parse ``flowSegmentData`` into typed columns.
 
     Adds ``json_ok`` (the body begins with one complete JSON object),
-    ``segment_ok`` (flowSegmentData is an object), ``segment_keys`` (its key
-    names), ``has_free_flow_key``, ``raw_speed``, ``free_flow_speed``,
-    ``travel_time`` and ``confidence``. Speeds and travel time are integer
-    literals or null; confidence is a JSON number or null.
+    ``segment_ok`` (flowSegmentData is an object), ``has_free_flow_key``,
+    ``raw_speed``, ``free_flow_speed``, ``travel_time`` and ``confidence``,
+    plus ``segment_keys`` (the object's key names) when ``with_keys``.
+    Speeds and travel time are integer literals or null; confidence is a
+    JSON number or null. The key list is only extracted where it decides
+    something: when freeFlowSpeed parsed as null (missing and null differ).
     """
-    members = jsontext.object_members(F.col(body))
     seg = jsontext.parse_struct(F.col(body), FLOW_SEGMENT).getField("flowSegmentData")
+    keys = F.json_object_keys(F.get_json_object(F.col(body), "$.flowSegmentData"))
     out = (responses
-           .withColumn("_members", members)
+           .withColumn("json_ok", jsontext.is_json_object(F.col(body)))
            .withColumn("_seg", seg)
-           .withColumn("json_ok", F.col("_members").isNotNull())
            .withColumn("segment_ok", F.col("json_ok") & F.col("_seg").isNotNull())
-           .withColumn("segment_keys", F.when(F.col("segment_ok"),
-                       F.json_object_keys(F.col("_members").getItem("flowSegmentData"))))
-           .withColumn("has_free_flow_key", F.coalesce(
-               F.array_contains("segment_keys", "freeFlowSpeed"), F.lit(False)))
+           .withColumn("has_free_flow_key", F.when(~F.col("segment_ok"), F.lit(False))
+                       .when(F.col("_seg.freeFlowSpeed").isNotNull(), F.lit(True))
+                       .otherwise(F.coalesce(F.array_contains(keys, "freeFlowSpeed"), F.lit(False))))
            .withColumn("raw_speed", F.when(F.col("segment_ok"), F.col("_seg.currentSpeed")))
            .withColumn("free_flow_speed", F.when(F.col("segment_ok"), F.col("_seg.freeFlowSpeed")))
            .withColumn("travel_time", F.when(F.col("segment_ok"), F.col("_seg.currentTravelTime")))
            .withColumn("confidence", F.when(F.col("segment_ok"),
-                       jsontext.finite_or_null(F.col("_seg.confidence"))))
-           .drop("_members", "_seg"))
+                       jsontext.finite_or_null(F.col("_seg.confidence")))))
+    if with_keys:
+        out = out.withColumn("segment_keys", F.when(F.col("segment_ok"), keys))
+    out = out.drop("_seg")
     return out if keep_body else out.drop(body)
 
 
@@ -71,10 +74,13 @@ def dedupe_by(df: DataFrame, key: str | list[str]) -> DataFrame:
     return df.dropDuplicates([key] if isinstance(key, str) else key)
 
 
-def cycle_times(responses: DataFrame) -> DataFrame:
-    """Per polling cycle, the time shared by its rows that carry one."""
-    return (responses.where(F.col("poll_ts").isNotNull())
-            .groupBy("collector_id", "cycle_seq")
+def cycle_times(responses: DataFrame, only_for: DataFrame | None = None) -> DataFrame:
+    """Per polling cycle, the time shared by its rows that carry one;
+    restricted to the cycles listed in ``only_for`` when given."""
+    timed = responses.where(F.col("poll_ts").isNotNull())
+    if only_for is not None:
+        timed = timed.join(only_for, ["collector_id", "cycle_seq"], "left_semi")
+    return (timed.groupBy("collector_id", "cycle_seq")
             .agg(F.min("poll_ts").alias("_cycle_ts")))
 
 
@@ -97,8 +103,13 @@ def stamp_from(responses: DataFrame, cycles: DataFrame) -> DataFrame:
 
 
 def stamp_cycle(responses: DataFrame) -> DataFrame:
-    """Fill a missing ``poll_ts`` from its cycle, else from ``landed_ts``."""
-    return stamp_from(responses, cycle_times(responses)).drop("stamped_late")
+    """Fill a missing ``poll_ts`` from its cycle, else from ``landed_ts``.
+
+    Only cycles that have a row without a time are aggregated: the few such
+    cycles semi-join the timed rows before the per-cycle minimum.
+    """
+    wanted = responses.where(F.col("poll_ts").isNull()).select("collector_id", "cycle_seq").distinct()
+    return stamp_from(responses, cycle_times(responses, wanted)).drop("stamped_late")
 
 
 def road_dimension(road_points: DataFrame) -> DataFrame:
@@ -155,10 +166,14 @@ def classify(responses: DataFrame, road_points: DataFrame, seed: int | None = no
              deduplicate: bool = True) -> DataFrame:
     """One row per distinct ``msg_id`` with ``reason`` (null for a reading)
     and all reading and reject columns."""
-    rows = narrow(responses)
+    # Stamp first, on the raw columns, so the poll_ts filters reach the scan;
+    # then parse each body once and drop it; then drop redelivered copies,
+    # which are identical rows and so stamp and parse identically.
+    stamped = stamp_cycle(responses.select(*NARROW_INPUT))
+    rows = parse_flow(stamped)
     if deduplicate:
         rows = dedupe_by(rows, "msg_id")
-    return finish(stamp_cycle(rows), road_dimension(road_points), seed)
+    return finish(rows, road_dimension(road_points), seed)
 
 
 def readings(classified: DataFrame) -> DataFrame:

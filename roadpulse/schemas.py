@@ -111,7 +111,7 @@ PENDING = _s(
     ("msg_id", LongType()), ("location_id", LongType()), ("poll_ts", TimestampType()),
     ("status_code", IntegerType()), ("collector_id", StringType()), ("cycle_seq", LongType()),
     ("landed_ts", TimestampType()), ("json_ok", BooleanType()), ("segment_ok", BooleanType()),
-    ("segment_keys", ArrayType(StringType())), ("has_free_flow_key", BooleanType()),
+    ("has_free_flow_key", BooleanType()),
     ("raw_speed", LongType()), ("free_flow_speed", LongType()), ("travel_time", LongType()),
     ("confidence", DoubleType()),
 )

@@ -16,9 +16,26 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Fact tables whose scan is spread over all cores when their files yield
+# fewer splits than the cluster has task slots.
+FACT_TABLES = {"flow_responses", "hub_messages", "legacy_csv_lines", "events"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer tasks than task slots.
+
+    On a cluster a landing folder holds many files and row groups, so this
+    is a no-op; it only matters when a table is one file of a few row groups,
+    where the body parsing would otherwise run on a handful of cores.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One landed table, read with its explicit schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+    df = spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+    return spread(df) if name in FACT_TABLES else df
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:

@@ -59,6 +59,9 @@ def enrichment_batch(spark: SparkSession, tables: EnrichmentTables, dimension: D
     """The function run on each micro-batch of landed responses."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        # pending rows can only resolve when new cycle times arrive with new rows
+        if batch.isEmpty():
+            return
         rows = resp.narrow(batch).withColumn("_new", F.lit(True)).persist()
         pending = _latest_pending(spark, tables.pending, batch_id).withColumn("_new", F.lit(False))
         batch_cycles = resp.cycle_times(rows)
@@ -129,6 +132,8 @@ def start_keyed(df: DataFrame, table: KeyedTable, checkpoint: str, mode: str = "
     """Merge each micro-batch into a keyed table (one folder per batch)."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         table.write(per_batch(batch) if per_batch else batch, batch_id)
 
     writer = df.writeStream.outputMode(mode).foreachBatch(run).option("checkpointLocation", checkpoint)
@@ -159,6 +164,8 @@ def start_hub_consumer(spark: SparkSession, landing: str, out: str, available_no
               .dropDuplicatesWithinWatermark(["sequence_number"]))
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         decoded = hubops.decode(batch, deduplicate=False).persist()
         tables.readings.write(hubops.hub_readings(decoded), batch_id)
         tables.rejects.write(hubops.hub_rejects(decoded), batch_id)
