@@ -12,7 +12,7 @@ from roadpulse.operators.dims import join_dimension
 from roadpulse.operators.sequence import time_bucket, with_previous
 
 WINDOW_MICROS = 5 * 60 * 1_000_000
-MATCH_LEAD = F.expr("INTERVAL 30 MINUTES")
+MATCH_LEAD_US = 30 * 60 * 1_000_000  # an incident may be logged up to 30 minutes after it began
 
 
 def congestion_alerts(windows: DataFrame, ratio: float = 0.5, min_readings: int = 3) -> DataFrame:
@@ -50,10 +50,14 @@ def congestion_episodes(alerts: DataFrame) -> DataFrame:
             .drop("_island"))
 
 
-def _covering(alerts: DataFrame, timeline: DataFrame, lead=MATCH_LEAD) -> DataFrame:
+def _us(c: str) -> F.Column:
+    return F.unix_micros(F.col(c))
+
+
+def _covering(alerts: DataFrame, timeline: DataFrame) -> DataFrame:
     inc = timeline.select("incident_id", F.col("location_id").alias("_loc"), "reported_ts", "cleared_ts")
     cond = ((F.col("location_id") == F.col("_loc"))
-            & (F.col("reported_ts") - lead <= F.col("poll_ts"))
+            & (_us("reported_ts") - F.lit(MATCH_LEAD_US) <= _us("poll_ts"))
             & (F.col("cleared_ts").isNull() | (F.col("poll_ts") <= F.col("cleared_ts"))))
     return join_dimension(alerts, inc, cond, "left")
 
@@ -92,7 +96,7 @@ def alert_precision_recall(accidents: DataFrame, congestion: DataFrame, timeline
     inc = timeline.select("incident_id", F.col("location_id").alias("_loc"), "reported_ts", "cleared_ts")
     cong = congestion.select("location_id", "window_start", "window_end")
     overlap = ((F.col("location_id") == F.col("_loc"))
-               & (F.col("reported_ts") - MATCH_LEAD < F.col("window_end"))
+               & (_us("reported_ts") - F.lit(MATCH_LEAD_US) < _us("window_end"))
                & (F.col("cleared_ts").isNull() | (F.col("window_start") <= F.col("cleared_ts"))))
     cong_pairs = join_dimension(cong, inc, overlap, "left")
     return (_score("accident", acc, acc_pairs, ["msg_id"], timeline)

@@ -52,8 +52,8 @@ def speed_impact(tl: DataFrame, readings: DataFrame, before_minutes: int = 60) -
     inc = tl.where(F.col("cleared_ts").isNotNull()).select(
         "incident_id", F.col("location_id").alias("_loc"), "reported_ts", "cleared_ts")
     r = readings.select("location_id", "poll_ts", "speed")
-    start = F.col("reported_ts") - F.expr(f"INTERVAL {before_minutes} MINUTES")
-    cond = ((F.col("location_id") == F.col("_loc")) & (F.col("poll_ts") >= start)
+    start_us = F.unix_micros("reported_ts") - F.lit(before_minutes * 60 * 1_000_000)
+    cond = ((F.col("location_id") == F.col("_loc")) & (F.unix_micros("poll_ts") >= start_us)
             & (F.col("poll_ts") < F.col("cleared_ts")))
     pairs = join_dimension(r, inc, cond, "inner")
     during = F.col("poll_ts") >= F.col("reported_ts")
