@@ -30,6 +30,22 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(parsed.isNotNull() & parsed.getField(_CORRUPT).isNull(), F.lit(False))
 
 
+def parse_checked(text: Column, schema: StructType) -> tuple[Column, Column]:
+    """Strict ``from_json`` of ``schema`` plus whether the text begins with one
+    complete JSON object, in one pass for well-formed text.
+
+    The reader flags a record when the text is malformed and also when a
+    field does not fit its type (keeping the other fields); only flagged
+    records are checked again, so clean records are tokenized once.
+    """
+    full = StructType(list(schema.fields) + [StructField(_CORRUPT, StringType())])
+    parsed = F.from_json(text, full, _CHECK)
+    ok = (F.when(parsed.isNull(), F.lit(False))
+          .when(parsed.getField(_CORRUPT).isNull(), F.lit(True))
+          .otherwise(is_json_object(text)))
+    return parsed, ok
+
+
 def object_members(text: Column) -> Column:
     """Map of the leading JSON object's members to their raw text; null unless
     the text begins with one complete JSON object."""

@@ -33,9 +33,9 @@ def reading_time(text) -> F.Column:
 def decode(messages: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Messages with decoded fields and ``reason`` (null for a reading)."""
     rows = dedupe_by(messages, "sequence_number") if deduplicate else messages
-    p = jsontext.parse_struct(F.col("payload"), PAYLOAD)
-    out = (rows.withColumn("_ok", jsontext.is_json_object(F.col("payload")))
-           .withColumn("_p", p)
+    p, ok = jsontext.parse_checked(F.col("payload"), PAYLOAD)
+    out = (rows.withColumn("_p", p)
+           .withColumn("_ok", ok)
            .withColumn("_ts_text", F.col("_p.timestamp"))
            .withColumn("reading_ts", reading_time(F.col("_ts_text"))))
     bad = (F.col("reading_ts").isNull() | F.col("_p.location_id").isNull()

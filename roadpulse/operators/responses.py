@@ -49,11 +49,12 @@ def parse_flow(responses: DataFrame, body: str = "body", keep_body: bool = False
     JSON number or null. The key list is only extracted where it decides
     something: when freeFlowSpeed parsed as null (missing and null differ).
     """
-    seg = jsontext.parse_struct(F.col(body), FLOW_SEGMENT).getField("flowSegmentData")
+    parsed, ok = jsontext.parse_checked(F.col(body), FLOW_SEGMENT)
     keys = F.json_object_keys(F.get_json_object(F.col(body), "$.flowSegmentData"))
     out = (responses
-           .withColumn("json_ok", jsontext.is_json_object(F.col(body)))
-           .withColumn("_seg", seg)
+           .withColumn("_p", parsed)
+           .withColumn("json_ok", ok)
+           .withColumn("_seg", F.col("_p.flowSegmentData"))
            .withColumn("segment_ok", F.col("json_ok") & F.col("_seg").isNotNull())
            .withColumn("has_free_flow_key", F.when(~F.col("segment_ok"), F.lit(False))
                        .when(F.col("_seg.freeFlowSpeed").isNotNull(), F.lit(True))
@@ -65,7 +66,7 @@ def parse_flow(responses: DataFrame, body: str = "body", keep_body: bool = False
                        jsontext.finite_or_null(F.col("_seg.confidence")))))
     if with_keys:
         out = out.withColumn("segment_keys", F.when(F.col("segment_ok"), keys))
-    out = out.drop("_seg")
+    out = out.drop("_seg", "_p")
     return out if keep_body else out.drop(body)
 
 
