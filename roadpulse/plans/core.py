@@ -43,7 +43,9 @@ def events_derived_responses(spark: SparkSession, root: str) -> DataFrame:
 
 def events_classified(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
-    landed = standin.as_landed(standin.derived_responses(t.events))
+    # Events may reuse an id for different rows; only identical copies of a
+    # derived response count once.
+    landed = standin.as_landed(standin.derived_responses(t.events)).dropDuplicates()
     return resp.classify(landed, standin.default_locations(spark), deduplicate=False)
 
 
