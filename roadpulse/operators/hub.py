@@ -84,10 +84,8 @@ def lateness(hub: DataFrame, late_seconds: int = 600) -> DataFrame:
     from roadpulse.operators.quantiles import lower_quantile
     rows = hub.withColumn("date", F.to_date("reading_ts")) \
         .withColumn("_lag", F.unix_micros("enqueued_ts") - F.unix_micros("reading_ts"))
-    stats = rows.groupBy("date").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count(F.when(F.col("_lag") > late_seconds * 1_000_000, 1)).alias("late"),
-        (F.max("_lag") / F.lit(1e6)).alias("max_lag_s"))
-    med = lower_quantile(rows, ["date"], "_lag", 1, 2, "_m").select(
-        "date", (F.col("_m") / F.lit(1e6)).alias("median_lag_s"))
-    return stats.join(med, "date", "left").select("date", "messages", "late", "median_lag_s", "max_lag_s")
+    med = lower_quantile(rows, ["date"], "_lag", 1, 2, "_m",
+                         extra=[F.count(F.lit(1)).alias("messages"),
+                                F.count(F.when(F.col("_v") > late_seconds * 1_000_000, 1)).alias("late"),
+                                (F.max("_v") / F.lit(1e6)).alias("max_lag_s")])
+    return med.select("date", "messages", "late", (F.col("_m") / F.lit(1e6)).alias("median_lag_s"), "max_lag_s")

@@ -62,13 +62,11 @@ def collector_health_hourly(responses: DataFrame) -> DataFrame:
         .withColumn("_lag", micros_between("landed_ts", "poll_ts"))
     failed = F.col("status_code").isNull() | (F.col("status_code") != resp.OK_STATUS)
     keys = ["collector_id", "hour_start"]
-    counts = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("responses"), F.count(F.when(failed, 1)).alias("failed"),
-        (F.max("_lag") / F.lit(float(MICROS))).alias("max_lag_s"))
-    median = lower_quantile(rows, keys, "_lag", 1, 2, "_median").select(
-        *keys, (F.col("_median") / F.lit(float(MICROS))).alias("median_lag_s"))
-    return counts.join(median, keys, "left").select(
-        *keys, "responses", "failed", "median_lag_s", "max_lag_s")
+    med = lower_quantile(rows.withColumn("_failed", failed), keys, "_lag", 1, 2, "_median", carry=["_failed"],
+                         extra=[F.count(F.lit(1)).alias("responses"), F.count(F.when(F.col("_failed"), 1)).alias("failed"),
+                                (F.max("_v") / F.lit(float(MICROS))).alias("max_lag_s")])
+    return med.select(*keys, "responses", "failed",
+                      (F.col("_median") / F.lit(float(MICROS))).alias("median_lag_s"), "max_lag_s")
 
 
 LAG_BUCKETS = [  # (label, upper bound in seconds, exclusive)

@@ -30,17 +30,26 @@ def _passes(span: int) -> list[int]:
 
 
 def lower_quantile(df: DataFrame, keys: list[str], value: str | Column, q_num: int, q_den: int,
-                   out: str) -> DataFrame:
+                   out: str, carry: list[str] = (), extra: list[Column] = ()) -> DataFrame:
     """Per group of ``keys``: ``n`` (non-null values) and ``out``, the exact
-    lower quantile at q = q_num / q_den of a long-valued column."""
+    lower quantile at q = q_num / q_den of a long-valued column, plus the
+    ``extra`` aggregates (over all rows, computed in the same pass; they may
+    use ``_v`` and the ``carry`` columns).
+
+    The narrow input (keys, value, carried columns) is checkpointed once to
+    the shared checkpoint folder, since every pass reads it again.
+    """
     val = F.col(value) if isinstance(value, str) else value
-    cand = df.select(*keys, val.cast("long").alias("_v")).where(F.col("_v").isNotNull())
-    stats = (cand.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("_lo"),
-                                     (F.max("_v") - F.min("_v")).alias("_span"))
+    base = df.select(*keys, val.cast("long").alias("_v"), *carry).checkpoint(eager=True)
+    cand = base.select(*keys, "_v").where(F.col("_v").isNotNull())
+    stats = (base.groupBy(*keys).agg(F.count("_v").alias("n"), F.min("_v").alias("_lo"),
+                                     (F.max("_v") - F.min("_v")).alias("_span"), *extra)
+             .where(F.col("n") > 0)
              .withColumn("_r", F.floor((F.col("n") * q_num + (q_den - 1)) / q_den).cast("long")))
     widest = stats.agg(F.max("_span")).first()[0]  # one scalar: how many passes are needed
+    extra_names = [c for c in stats.columns if c not in (*keys, "n", "_lo", "_span", "_r")]
     if widest is None:
-        return stats.select(*keys, "n", F.lit(None).cast("long").alias(out))
+        return stats.select(*keys, "n", F.lit(None).cast("long").alias(out), *extra_names)
     rows = (join_dimension(cand, stats.select(*keys, "_lo"), keys, "inner")
             .select(*keys, (F.col("_v") - F.col("_lo")).alias("_u")))
     state = stats.select(*keys, "_r")
@@ -58,4 +67,4 @@ def lower_quantile(df: DataFrame, keys: list[str], value: str | Column, q_num: i
         prev = shift
     found = state.select(*keys, F.col("_p").alias("_u"))
     return (stats.join(found, keys, "left")
-            .select(*keys, "n", (F.col("_lo") + F.col("_u")).alias(out)))
+            .select(*keys, "n", (F.col("_lo") + F.col("_u")).alias(out), *extra_names))

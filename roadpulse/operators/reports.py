@@ -74,11 +74,9 @@ def travel_time_daily(readings: DataFrame) -> DataFrame:
     rows = readings.where(F.col("travel_time").isNotNull()) \
         .withColumn("date", F.to_date("poll_ts"))
     keys = ["location_id", "date"]
-    stats = rows.groupBy(*keys).agg(F.avg("travel_time").alias("avg_travel_time"),
-                                    F.max("travel_time").alias("max_travel_time"))
-    p95 = lower_quantile(rows, keys, "travel_time", 95, 100, "p95_travel_time")
-    return (p95.join(stats, keys, "inner")
-            .select(*keys, "n", "avg_travel_time", "p95_travel_time", "max_travel_time"))
+    p95 = lower_quantile(rows, keys, "travel_time", 95, 100, "p95_travel_time",
+                         extra=[F.avg("_v").alias("avg_travel_time"), F.max("_v").alias("max_travel_time")])
+    return p95.select(*keys, "n", "avg_travel_time", "p95_travel_time", "max_travel_time")
 
 
 def heatmap_daily(readings: DataFrame) -> DataFrame:
@@ -91,7 +89,8 @@ def heatmap_daily(readings: DataFrame) -> DataFrame:
 
 def speed_anomalies(readings: DataFrame, min_readings: int = 10, z_limit: float = 3.0) -> DataFrame:
     slot = [F.dayofweek("poll_ts").alias("_dow"), F.hour("poll_ts").alias("_hour")]
-    rows = readings.select("msg_id", "location_id", "poll_ts", "speed", *slot)
+    # two passes (baseline, then the flagging join): materialize the narrow rows once
+    rows = readings.select("msg_id", "location_id", "poll_ts", "speed", *slot).checkpoint(eager=True)
     base = (rows.groupBy("location_id", "_dow", "_hour")
             .agg(F.count(F.lit(1)).alias("_n"), F.avg("speed").alias("baseline_mean"),
                  F.stddev_pop("speed").alias("baseline_sd"))
