@@ -9,35 +9,49 @@ machine-local folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings every job relies on (UTC zone, adaptive execution)."""
+    """Apply the settings every job relies on (UTC zone, adaptive execution)
+    and make sure lineage cuts have a checkpoint folder."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    checkpoint_root(spark)
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    Raises when the cluster names none: streaming state and lineage cuts must
-    survive the loss of any executor, so they cannot go to a local folder.
-    """
+def _configured_root(spark: SparkSession) -> str | None:
     try:
         root = spark.conf.get("spark.checkpoint.dir")
     except Exception:
         root = None
     if not root:
-        root = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = root.get() if root.isDefined() else None
+        current = spark.sparkContext._jsc.sc().getCheckpointDir()
+        root = current.get() if current.isDefined() else None
+    return root
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's
+    checkpoint directory).
+
+    On a cluster it must be set: streaming state and lineage cuts have to
+    survive the loss of any executor. Only a single-machine ``local`` master
+    without one gets a fresh folder of its own, the way tests run.
+    """
+    root = _configured_root(spark)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        root = tempfile.mkdtemp(prefix="roadpulse-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = _configured_root(spark) or root
     return root.rstrip("/")
 
 

@@ -59,10 +59,11 @@ def enrichment_batch(spark: SparkSession, tables: EnrichmentTables, dimension: D
     """The function run on each micro-batch of landed responses."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        rows = resp.narrow(batch).withColumn("_new", F.lit(True)).persist()
         # pending rows can only resolve when new cycle times arrive with new rows
-        if batch.isEmpty():
+        if rows.isEmpty():
+            rows.unpersist()
             return
-        rows = resp.narrow(batch).withColumn("_new", F.lit(True)).persist()
         pending = _latest_pending(spark, tables.pending, batch_id).withColumn("_new", F.lit(False))
         batch_cycles = resp.cycle_times(rows)
         known = (tables.cycles.read_before(spark, batch_id).unionByName(batch_cycles)
