@@ -62,3 +62,26 @@ def test_lower_quantile_matches_brute_force(spark):
             vals = sorted(v for gg, v in rows if gg == g)
             assert got[g] == (len(vals), vals[math.ceil(len(vals) * num / den) - 1])
         assert g in got and 9 not in got
+
+
+def test_bucketed_incident_join_equals_plain_range_join(spark):
+    from conftest import data_dir
+    from roadpulse.operators import incidents
+    from roadpulse.operators import responses as resp
+    from roadpulse.sources.tables import read_table
+    root = data_dir("odd")
+    r = resp.readings(resp.classify(read_table(spark, root, "flow_responses"), read_table(spark, root, "road_points")))
+    tl = incidents.timeline(read_table(spark, root, "incident_log"))
+    got = {row.incident_id: tuple(row) for row in incidents.speed_impact(tl, r).collect()}
+    inc = tl.where("cleared_ts is not null").collect()
+    rows = r.select("location_id", "poll_ts", "speed").collect()
+    for i in inc:
+        before_start = i.reported_ts - timedelta(minutes=60)
+        during = [x.speed for x in rows if x.location_id == i.location_id and i.reported_ts <= x.poll_ts < i.cleared_ts]
+        before = [x.speed for x in rows if x.location_id == i.location_id and before_start <= x.poll_ts < i.reported_ts]
+        g = got[i.incident_id]
+        assert g[2] == len(during) and g[4] == len(before)
+        if during:
+            assert abs(g[3] - sum(during) / len(during)) < 1e-9
+        if before:
+            assert abs(g[5] - sum(before) / len(before)) < 1e-9

@@ -111,3 +111,26 @@ def test_incident_state_stream(spark, scratch):
     got = table.read(spark)
     want = incidents.current_state(log)
     assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_snapshot_and_hub_window_streams(spark, scratch):
+    from roadpulse.operators import hub as hubops
+    from roadpulse.plans import streams
+    from roadpulse.streaming.tables import KeyedTable
+    root = data_dir("odd")
+    # road status snapshot: latest reading per road by (poll_ts, msg_id)
+    tables, fr, points = enrich_in_steps(spark, scratch, root)
+    probe = jobs.latest_per_road(tables.readings.read(spark).limit(0))
+    table = KeyedTable(f"{scratch}/snap", probe.schema, ["location_id"], order=["poll_ts", "msg_id"])
+    jobs.start_keyed(tables.readings.stream(spark), table, f"{scratch}/snap_ck", mode="append",
+                     available_now=True, per_batch=jobs.latest_per_road).awaitTermination()
+    want = jobs.latest_per_road(resp.readings(resp.classify(fr, points)))
+    assert sorted(map(tuple, table.read(spark).collect())) == sorted(map(tuple, want.select(*probe.columns).collect()))
+    # hub windows: counted readings only, closed windows only
+    got = streams.stream_hub_windowed_speed(spark, root)
+    hr = hubops.hub_readings(hubops.decode(read_table(spark, root, "hub_messages")))
+    end = F.window("reading_ts", "5 minutes").getField("end")
+    kept = hr.where(F.unix_micros("enqueued_ts") <= F.unix_micros(end) + F.lit(600_000_000))
+    last = hr.agg(F.max("reading_ts")).first()[0]
+    want_w = windows.hub_windows(kept).where(F.col("window_end") <= F.lit(last) - F.expr("INTERVAL 10 MINUTES"))
+    assert sorted(map(tuple, got.select(*want_w.columns).collect())) == sorted(map(tuple, want_w.collect()))
