@@ -174,3 +174,14 @@ def source_speed_agreement(api_windows: DataFrame, hub_windows: DataFrame, limit
     diff = F.abs(F.col("api_avg_speed") - F.col("hub_avg_speed"))
     return (a.join(h, ["location_id", "window_start"], "inner")
             .withColumn("abs_diff", diff).withColumn("disagree", F.col("abs_diff") > limit))
+
+
+def travel_time_index_daily(readings: DataFrame) -> DataFrame:
+    """Per road and UTC date: readings with both travel times and a positive
+    free-flow time, and the mean and worst ratio of current to free-flow
+    travel time (1.0 is free flow, 2.0 takes twice as long)."""
+    ok = readings.where(F.col("travel_time").isNotNull() & (F.col("free_flow_travel_time") > 0))
+    ratio = F.col("travel_time") / F.col("free_flow_travel_time")
+    return (ok.groupBy("location_id", F.to_date("poll_ts").alias("date"))
+            .agg(F.count(F.lit(1)).alias("n"), F.avg(ratio).alias("avg_travel_time_index"),
+                 F.max(ratio).alias("max_travel_time_index")))

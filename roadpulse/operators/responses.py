@@ -62,6 +62,7 @@ def parse_flow(responses: DataFrame, body: str = "body", keep_body: bool = False
            .withColumn("raw_speed", F.when(F.col("segment_ok"), F.col("_seg.currentSpeed")))
            .withColumn("free_flow_speed", F.when(F.col("segment_ok"), F.col("_seg.freeFlowSpeed")))
            .withColumn("travel_time", F.when(F.col("segment_ok"), F.col("_seg.currentTravelTime")))
+           .withColumn("free_flow_travel_time", F.when(F.col("segment_ok"), F.col("_seg.freeFlowTravelTime")))
            .withColumn("confidence", F.when(F.col("segment_ok"),
                        jsontext.finite_or_null(F.col("_seg.confidence")))))
     if with_keys:
@@ -187,6 +188,11 @@ def rejects(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
+def readings_with_travel_times(classified: DataFrame) -> DataFrame:
+    """Readings with both the current and the free-flow travel time."""
+    return classified.where(F.col("reason").isNull()).select(*ENRICHED_COLUMNS, "free_flow_travel_time")
+
+
 def readings_with_landing(classified: DataFrame) -> DataFrame:
     """Readings plus the landing columns some reports need."""
     return classified.where(F.col("reason").isNull()).select(

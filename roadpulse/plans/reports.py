@@ -74,6 +74,11 @@ def travel_time_daily(spark: SparkSession, root: str) -> DataFrame:
     return reports.travel_time_daily(readings(spark, root))
 
 
+def travel_time_index_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily travel-time index per road: current over free-flow travel time."""
+    return reports.travel_time_index_daily(resp.readings_with_travel_times(classified(spark, root)))
+
+
 def heatmap_daily(spark: SparkSession, root: str) -> DataFrame:
     return reports.heatmap_daily(readings(spark, root))
 

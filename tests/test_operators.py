@@ -85,3 +85,13 @@ def test_bucketed_incident_join_equals_plain_range_join(spark):
             assert abs(g[3] - sum(during) / len(during)) < 1e-9
         if before:
             assert abs(g[5] - sum(before) / len(before)) < 1e-9
+
+
+def test_travel_time_index(spark):
+    from datetime import datetime as dt
+    from roadpulse.operators.reports import travel_time_index_daily
+    rows = [(1, dt(2026, 3, 2, 1), 20, 10), (1, dt(2026, 3, 2, 2), 30, 10), (1, dt(2026, 3, 2, 3), None, 10),
+            (1, dt(2026, 3, 2, 4), 5, 0), (2, dt(2026, 3, 3, 1), 10, 10)]
+    df = spark.createDataFrame(rows, "location_id long, poll_ts timestamp, travel_time long, free_flow_travel_time long")
+    got = sorted(map(tuple, travel_time_index_daily(df).collect()))
+    assert got == [(1, dt(2026, 3, 2).date(), 2, 2.5, 3.0), (2, dt(2026, 3, 3).date(), 1, 1.0, 1.0)]
