@@ -97,7 +97,9 @@ def alert_precision_recall(accidents: DataFrame, congestion: DataFrame, timeline
     cong = congestion.select("location_id", "window_start", "window_end")
     overlap = ((F.col("location_id") == F.col("_loc"))
                & (_us("reported_ts") - F.lit(MATCH_LEAD_US) < _us("window_end"))
-               & (F.col("cleared_ts").isNull() | (F.col("window_start") <= F.col("cleared_ts"))))
+               & (F.col("cleared_ts").isNull()
+                  | ((F.col("window_start") <= F.col("cleared_ts"))
+                     & (_us("reported_ts") - F.lit(MATCH_LEAD_US) <= _us("cleared_ts")))))
     cong_pairs = join_dimension(cong, inc, overlap, "left")
     return (_score("accident", acc, acc_pairs, ["msg_id"], timeline)
             .unionByName(_score("congestion", cong, cong_pairs, ["location_id", "window_start"], timeline)))

@@ -55,20 +55,24 @@ def speed_impact(tl: DataFrame, readings: DataFrame, before_minutes: int = 60) -
     with incidents of its own road and hour, never with all of the road's.
     """
     start_us = F.unix_micros("reported_ts") - F.lit(before_minutes * 60 * 1_000_000)
+    # the joined span covers the hour before and the incident itself; a late
+    # "cleared" revision can even precede the first report, leaving only the hour before
+    end = F.greatest("reported_ts", "cleared_ts")
     inc = (tl.where(F.col("cleared_ts").isNotNull())
            .select("incident_id", F.col("location_id").alias("_loc"), "reported_ts", "cleared_ts",
-                   start_us.alias("_start_us"))
+                   start_us.alias("_start_us"), end.alias("_end"))
            .withColumn("_hour", F.explode(F.sequence(
-               F.date_trunc("hour", F.timestamp_micros("_start_us")), F.date_trunc("hour", "cleared_ts"),
+               F.date_trunc("hour", F.timestamp_micros("_start_us")), F.date_trunc("hour", "_end"),
                F.expr("INTERVAL 1 HOUR")))))
     r = readings.select("location_id", "poll_ts", "speed", F.date_trunc("hour", "poll_ts").alias("_rhour"))
     cond = ((F.col("location_id") == F.col("_loc")) & (F.col("_rhour") == F.col("_hour"))
-            & (F.unix_micros("poll_ts") >= F.col("_start_us")) & (F.col("poll_ts") < F.col("cleared_ts")))
+            & (F.unix_micros("poll_ts") >= F.col("_start_us")) & (F.col("poll_ts") < F.col("_end")))
     pairs = join_dimension(r, inc, cond, "inner")
-    during = F.col("poll_ts") >= F.col("reported_ts")
+    during = (F.col("poll_ts") >= F.col("reported_ts")) & (F.col("poll_ts") < F.col("cleared_ts"))
+    before = F.col("poll_ts") < F.col("reported_ts")
     per = pairs.groupBy("incident_id").agg(
         F.count(F.when(during, 1)).alias("during_n"), F.avg(F.when(during, F.col("speed"))).alias("during_avg_speed"),
-        F.count(F.when(~during, 1)).alias("before_n"), F.avg(F.when(~during, F.col("speed"))).alias("before_avg_speed"))
+        F.count(F.when(before, 1)).alias("before_n"), F.avg(F.when(before, F.col("speed"))).alias("before_avg_speed"))
     out = (tl.where(F.col("cleared_ts").isNotNull()).select("incident_id", "location_id")
            .join(per, "incident_id", "left"))
     ratio = F.when((F.col("before_avg_speed") != 0), F.col("during_avg_speed") / F.col("before_avg_speed"))

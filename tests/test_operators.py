@@ -95,3 +95,16 @@ def test_travel_time_index(spark):
     df = spark.createDataFrame(rows, "location_id long, poll_ts timestamp, travel_time long, free_flow_travel_time long")
     got = sorted(map(tuple, travel_time_index_daily(df).collect()))
     assert got == [(1, dt(2026, 3, 2).date(), 2, 2.5, 3.0), (2, dt(2026, 3, 3).date(), 1, 1.0, 1.0)]
+
+
+
+def test_impact_with_clearance_logged_before_report(spark):
+    from datetime import datetime as dt
+    from roadpulse.operators.incidents import speed_impact
+    # made-up incident whose cleared revision was logged before its first revision
+    tl = spark.createDataFrame([(1, 5, dt(2026, 3, 2, 10), dt(2026, 3, 2, 8))],
+                               "incident_id long, location_id long, reported_ts timestamp, cleared_ts timestamp")
+    r = spark.createDataFrame([(5, dt(2026, 3, 2, 9, 30), 40), (5, dt(2026, 3, 2, 10, 30), 10), (6, dt(2026, 3, 2, 9, 30), 1)],
+                              "location_id long, poll_ts timestamp, speed long")
+    got = speed_impact(tl, r).collect()[0]
+    assert (got.during_n, got.during_avg_speed, got.before_n, got.before_avg_speed, got.impact_ratio) == (0, None, 1, 40.0, None)
