@@ -116,8 +116,9 @@ def polling_gaps(readings: DataFrame, max_gap_minutes: float = 10.0) -> DataFram
 
 def failure_streaks(classified: DataFrame, min_failures: int = 3) -> DataFrame:
     """Maximal runs of rejects of one road with no reading between them."""
+    # two chained sequence passes read these rows several times: materialize them once
     rows = classified.select("location_id", "poll_ts", "msg_id", "reason") \
-        .withColumn("_fail", F.col("reason").isNotNull())
+        .withColumn("_fail", F.col("reason").isNotNull()).checkpoint(eager=True)
     bucket = time_bucket("poll_ts")
     keyed = with_previous(rows, ["location_id"], ["poll_ts", "msg_id"], ["_fail"], bucket)
     starts = keyed.withColumn("_start", F.when(

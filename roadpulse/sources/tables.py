@@ -38,18 +38,33 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spread(df) if name in FACT_TABLES else df
 
 
-def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
+def landed_files(spark: SparkSession, root: str, name: str) -> int:
+    """How many files of ``name`` the landing folder holds now."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}*.parquet")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return 0 if found is None else len(found)
+
+
+def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None,
+                 spread_few_files: bool = False) -> DataFrame:
     """A landed table read as a file stream from its landing folder.
 
     The folder may hold other tables; only files named ``<name>.parquet`` or
     ``<name>*.parquet`` inside it are picked up, oldest first, so new landed
-    files become new micro-batches.
+    files become new micro-batches. With ``spread_few_files``, a folder that
+    holds fewer files than task slots when the stream starts is round-robin
+    spread before any per-row work (a landing zone of many files is not).
     """
     reader = (spark.readStream.schema(TABLES[name])
               .option("pathGlobFilter", f"{name}*.parquet"))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root.rstrip("/"))
+    df = reader.parquet(root.rstrip("/"))
+    slots = spark.sparkContext.defaultParallelism
+    if spread_few_files and landed_files(spark, root, name) < slots:
+        df = df.repartition(slots)
+    return df
 
 
 class Tables:

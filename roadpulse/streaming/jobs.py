@@ -56,10 +56,10 @@ def _latest_pending(spark: SparkSession, pending: BatchFolders, batch_id: int) -
 
 def enrichment_batch(spark: SparkSession, tables: EnrichmentTables, dimension: DataFrame,
                      broadcast_dimension: bool, seed: int | None = resp.noise.DEFAULT_SEED):
-    """The function run on each micro-batch of landed responses."""
+    """The function run on each micro-batch of parsed landed responses."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        rows = resp.narrow(batch).withColumn("_new", F.lit(True)).persist()
+        rows = batch.withColumn("_new", F.lit(True)).persist()
         # pending rows can only resolve when new cycle times arrive with new rows
         if rows.isEmpty():
             rows.unpersist()
@@ -69,7 +69,7 @@ def enrichment_batch(spark: SparkSession, tables: EnrichmentTables, dimension: D
         known = (tables.cycles.read_before(spark, batch_id).unionByName(batch_cycles)
                  .groupBy("collector_id", "cycle_seq").agg(F.min("_cycle_ts").alias("_cycle_ts")))
         candidates = rows.unionByName(pending)
-        stamped = resp.stamp_from(candidates, known)
+        stamped = resp.stamp_from(candidates, known).persist()
         done = resp.finish(stamped, dimension, seed, broadcast_dimension)
         # rows of this batch are written; pending rows only once their cycle time is known
         out = done.where(F.col("_new") | ~F.col("stamped_late")).persist()
@@ -79,6 +79,7 @@ def enrichment_batch(spark: SparkSession, tables: EnrichmentTables, dimension: D
                              batch_id)
         tables.cycles.write(batch_cycles, batch_id)
         out.unpersist()
+        stamped.unpersist()
         rows.unpersist()
 
     return run
@@ -91,7 +92,9 @@ def start_enrichment(spark: SparkSession, landing: str, road_points: DataFrame,
     tables = EnrichmentTables(out)
     dimension = resp.road_dimension(road_points)
     small = is_small(dimension)
-    source = (stream_table(spark, landing, "flow_responses", max_files)
+    # parse and drop the body in the scan tasks, so the dedupe shuffle and its
+    # state carry narrow rows only
+    source = (resp.narrow(stream_table(spark, landing, "flow_responses", max_files, spread_few_files=True))
               .withWatermark("landed_ts", REDELIVERY_HORIZON)
               .dropDuplicatesWithinWatermark(["msg_id"]))
     writer = (source.writeStream.foreachBatch(enrichment_batch(spark, tables, dimension, small))

@@ -66,7 +66,7 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     points = read_table(spark, root, "road_points")
     tables = jobs.EnrichmentTables(f"{scratch}/silver")
     run = jobs.enrichment_batch(spark, tables, resp.road_dimension(points), True)
-    batch = fr.dropDuplicates(["msg_id"])
+    batch = resp.narrow(fr).dropDuplicates(["msg_id"])
     run(batch, 0)
     first = sorted(map(tuple, tables.readings.read(spark).collect()))
     run(batch, 0)
