@@ -1,7 +1,7 @@
-"""Repeatable noise for the collector's jitter.
+"""Repeatable noise for speeds and vehicle counts.
 
-The original collector drew its noise from an unseeded generator, so a rerun
-or a retried task gave other readings. Here the noise is a pure function of
+Noise drawn from a random generator would give other readings on every
+rerun or retried task. Here the noise is a pure function of
 (seed, salt, location_id, poll_ts): the first 8 hex digits of the MD5 of
 ``seed|salt|location_id|epoch microseconds`` read as an integer ``h``, and
 ``h mod (2a + 1) - a`` lies in [-a, a]. Task retries, restarts and any

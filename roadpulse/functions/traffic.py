@@ -1,4 +1,4 @@
-"""The collector's reading arithmetic as column expressions.
+"""The reading arithmetic as column expressions.
 
 - speed noise is added only when the raw speed is above 5, so a stopped or
   crawling road is never pushed to zero or below;

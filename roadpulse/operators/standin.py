@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-# The five monitored road points of the original collector (name, lat, lon),
-# in its order; location_id is the position in this list.
+# The five default monitored road points (name, lat, lon), in order;
+# location_id is the position in this list.
 DEFAULT_LOCATIONS = [
     ("Ring Road - Maadi", 29.9544, 31.2858),
     ("October Bridge", 30.0526, 31.2372),

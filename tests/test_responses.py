@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from reference_model import classify as brute_classify
+from plain_rules import classify as brute_classify
 from roadpulse.operators import responses as resp
 from roadpulse.sources.tables import read_table
 
