@@ -22,9 +22,11 @@ def untidy_name(name: Column) -> Column:
 
 def name_key(name: Column) -> Column:
     """Name compared after trimming, collapsing inner white space and
-    case-folding (upper then lower folds forms such as the German sharp s)."""
+    case-folding: upper case then lower case folds forms such as the sharp s
+    and ligatures. The empty concat keeps the optimizer from collapsing
+    lower(upper(x)) into lower(x), which would skip that folding."""
     collapsed = F.regexp_replace(F.regexp_replace(name, r"(?U)^\s+|\s+$", ""), r"(?U)\s+", " ")
-    return F.lower(F.upper(collapsed))
+    return F.lower(F.concat(F.upper(collapsed), F.lit("")))
 
 
 def registry_issues(points: DataFrame) -> DataFrame:
