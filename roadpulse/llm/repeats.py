@@ -35,8 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm.common import pieces
-from roadpulse.llm.textarrays import mixed, powers, slices
-from roadpulse.llm.textarrays import _BASE, _BYTE_CODES, _INVERSE
+from roadpulse.llm.textarrays import BASE, BYTE_CODES, INVERSE, SLICE_BYTES, mixed, powers, slices
 
 WINDOW = 50
 ANCHOR = 24
@@ -48,12 +47,12 @@ REFINEMENTS = ((8, 16), (16, 32), (18, 50))
 
 def prefix_sums(data: np.ndarray) -> np.ndarray:
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * powers(_BASE, len(data))[:len(data)], out=sums[1:])
+    np.cumsum(BYTE_CODES[data] * powers(BASE, len(data))[:len(data)], out=sums[1:])
     return sums
 
 
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return mixed((sums[ends] - sums[starts]) * powers(_INVERSE, len(sums))[starts])
+    return mixed((sums[ends] - sums[starts]) * powers(INVERSE, len(sums))[starts])
 
 
 def anchored(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -61,7 +60,7 @@ def anchored(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     anchor's hash, and the hash and row of the text under the run."""
     n = len(data) - WINDOW + 1
     sums = prefix_sums(data)
-    grams = mixed((sums[ANCHOR:] - sums[:-ANCHOR]) * powers(_INVERSE, len(sums))[:len(sums) - ANCHOR])
+    grams = mixed((sums[ANCHOR:] - sums[:-ANCHOR]) * powers(INVERSE, len(sums))[:len(sums) - ANCHOR])
     least = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
     span, width = 1, WINDOW - ANCHOR + 1
     while span < width:
@@ -200,16 +199,28 @@ def refined_buckets(text: np.ndarray, room: np.ndarray) -> np.ndarray:
     padded = np.concatenate([text, np.zeros(8, np.uint8)])
     prefix = np.lib.stride_tricks.sliding_window_view(padded, 8)[:len(text)]
     _, bucket, size = np.unique(np.ascontiguousarray(prefix).view(np.uint64).ravel(), return_inverse=True, return_counts=True)
+    bucket, size = bucket.astype(np.int32), size.astype(np.int32)
     for offset, depth in REFINEMENTS:
         shared = np.flatnonzero((size[bucket] > 1) & (room >= depth))
         pointer = (bucket[shared].astype(np.uint64) << np.uint64(32)) | bucket[shared + offset].astype(np.uint64)
         _, finer, n = np.unique(pointer, return_inverse=True, return_counts=True)
-        bucket = bucket.copy()
         bucket[shared] = finer + len(size)
-        size = np.concatenate([np.ones(len(size), np.int64), n])
+        size = np.concatenate([np.ones(len(size), np.int32), n.astype(np.int32)])
     return bucket
 
 
+def text_hashes(text: np.ndarray, ends: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Hashes of texts that stand one after another, in blocks of bounded size."""
+    out, i = np.empty(len(ends), np.uint64), 0
+    while i < len(ends):
+        start = ends[i] - size[i]
+        j = max(i + 1, int(np.searchsorted(ends, start + SLICE_BYTES, side="right")))
+        stops = ends[i:j] - start
+        out[i:j] = span_hashes(prefix_sums(text[start:ends[j - 1]]), stops - size[i:j], stops)
+        i = j
+    return out
+
+
 def earlier_owners(table: pa.Table) -> pa.Table:
     """For each text a chunk sent, a bit per window: whether a document smaller
     than the one it named has that window."""
@@ -217,16 +228,16 @@ def earlier_owners(table: pa.Table) -> pa.Table:
     size = np.concatenate([np.frombuffer(x, np.uint8) for x in table["sizes"].to_pylist()]).astype(np.int64)
     text = np.concatenate([np.frombuffer(x, np.uint8) for x in table["texts"].to_pylist()])
     ends = np.cumsum(size)
-    sums = prefix_sums(text)
-    _, example, same = np.unique(span_hashes(sums, ends - size, ends), return_index=True, return_inverse=True)
+    _, example, same = np.unique(text_hashes(text, ends, size), return_index=True, return_inverse=True)
     owner = np.full(len(example), LAST)
     np.minimum.at(owner, same, docs)
     n = size[example]
-    inner = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-    room = np.repeat(n, n) - inner
-    bucket = refined_buckets(text[np.repeat(ends[example] - n, n) + inner], room)
+    inner = np.arange(n.sum(), dtype=np.int32) - np.repeat((np.cumsum(n) - n).astype(np.int32), n)
+    room = np.repeat(n.astype(np.int32), n) - inner
+    text = text[np.repeat(ends[example] - n, n) + inner]
+    bucket = refined_buckets(text, room)
     window = np.flatnonzero(room >= WINDOW)
-    of = np.repeat(np.arange(len(example)), n)[window]
+    of = np.repeat(np.arange(len(example), dtype=np.int32), n)[window]
     _, group = np.unique(bucket[window], return_inverse=True)
     least = np.full(group.max() + 1 if len(group) else 0, LAST)
     np.minimum.at(least, group, owner[of])
@@ -243,7 +254,7 @@ def earlier_owners(table: pa.Table) -> pa.Table:
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id, n_bytes, n_removed, n_spans`` and the
     SHA-256 of the bytes that stay."""
-    parts = pieces(docs, 4)
+    parts = pieces(docs, 2)
     digest = F.xxhash64("doc_id", "text")
     chunks = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", digest.alias("digest"),
                          F.pmod(digest, F.lit(parts)).cast("int").alias("chunk")).groupBy("chunk")

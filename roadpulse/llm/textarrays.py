@@ -19,10 +19,10 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
 _RANDOM = np.random.default_rng(2024)
-_BYTE_CODES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
-_FOLDED_CODES = _BYTE_CODES[_LOWER]
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
+BYTE_CODES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
+_FOLDED_CODES = BYTE_CODES[_LOWER]
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -77,8 +77,8 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = True) -> np.ndarray:
     """A 64-bit hash of each word, the same wherever the word stands."""
     up = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_FOLDED_CODES if fold else _BYTE_CODES)[data] * powers(_BASE, len(data))[:len(data)], out=up[1:])
-    return mixed((up[ends] - up[starts]) * powers(_INVERSE, len(data) + 1)[starts])
+    np.cumsum((_FOLDED_CODES if fold else BYTE_CODES)[data] * powers(BASE, len(data))[:len(data)], out=up[1:])
+    return mixed((up[ends] - up[starts]) * powers(INVERSE, len(data) + 1)[starts])
 
 
 def take_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
