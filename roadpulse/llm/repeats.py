@@ -57,7 +57,8 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 def anchored(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs of windows with one anchor: first and last window start, the
-    anchor's hash, and the hash and row of the text under the run."""
+    anchor's hash (spread anew, as anchors are the least of their kind), and
+    the hash and row of the text under the run."""
     n = len(data) - WINDOW + 1
     sums = prefix_sums(data)
     grams = mixed((sums[ANCHOR:] - sums[:-ANCHOR]) * powers(INVERSE, len(sums))[:len(sums) - ANCHOR])
@@ -79,7 +80,7 @@ def anchored(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     closes = np.append(new[1:] | ~valid[1:], True)
     last = np.flatnonzero(closes & valid)
     row = np.searchsorted(offsets, first, side="right") - 1
-    return first, last, grams[at[first]], span_hashes(sums, first, last + WINDOW), row
+    return first, last, mixed(~grams[at[first]]), span_hashes(sums, first, last + WINDOW), row
 
 
 class Chunk:
