@@ -12,7 +12,8 @@ all pairs:
    prefixes and so need more shared shingles before anyone compares them.
 3. Within the documents that share a prefix shingle, the smallest id is
    compared first. What links to it is one component and needs no comparison
-   inside; only pairs that still lie in different components follow.
+   inside; only pairs that still lie in different components follow, without
+   those that their distances to a common first document rule out.
 4. Candidates are verified on their whole sets.
 
 Defined cases: lower-cased A-Z; texts of one to four words have their whole
@@ -42,6 +43,9 @@ FREQUENT = 1 << 14
 MOST_SHARED = 6
 #: Cost of comparing a candidate, in prefix entries written.
 COMPARE_COST = 4.0
+#: Jaccard distance is a metric: documents whose distances to a third differ by
+#: more than a link allows cannot link (with room for rounding).
+FARTHEST = 1 - THRESHOLD_PERCENT / 100 + 1e-9
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -156,21 +160,24 @@ def packed_sets(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(pack, "doc_id long, shingles binary")
 
 
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose whole sets are similar enough."""
+def compared_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` with their sets' Jaccard similarity and whether it
+    suffices for a link."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
+            similar, linked = [], []
             for x, y in zip(batch.column("x"), batch.column("y")):
                 x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
                 at = np.searchsorted(x, y)
                 both = int((x[np.minimum(at, len(x) - 1)] == y).sum())
-                keep.append(100 * both >= THRESHOLD_PERCENT * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                similar.append(both / (len(x) + len(y) - both))
+                linked.append(100 * both >= THRESHOLD_PERCENT * (len(x) + len(y) - both))
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(similar, pa.float64()),
+                                              pa.array(linked, pa.bool_())], ["a", "b", "similar", "linked"])
 
     left, right = (sets.withColumnsRenamed({"doc_id": k, "shingles": v}) for k, v in (("a", "x"), ("b", "y")))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long, similar double, linked boolean")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -194,16 +201,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     compared = stored(met.select("doc_id").distinct(), "compared-ids")
     sets = stored(packed_sets(docs.select("doc_id", "text").join(compared, "doc_id", "left_semi")).dropDuplicates(["doc_id"]),
                   "shingle-sets")
-    links = stored(verified(tried, sets), "first-links")
+    first_results = stored(compared_sets(tried, sets), "first-results")
+    links = first_results.where("linked").select("a", "b")
 
     joined = components(links)
-    placed = met.join(joined, met.doc_id == joined.node, "left").withColumn("c", F.coalesce("component", "doc_id"))
-    placed = stored(shared_by_several(placed.select("shingle", "doc_id", "n", "shared", "c"), "c"), "open-prefixes")
-    other = placed.select("shingle", *[F.col(x).alias(f"{x}_") for x in ("doc_id", "n", "shared", "c")])
-    across = placed.join(other, "shingle").where("doc_id < doc_id_ and c <> c_").select(
+    pivots = first_results.groupBy(F.col("b").alias("at")).agg(F.max(F.struct("similar", "a")).alias("near")).select(
+        "at", F.col("near.a").alias("pivot"), "near.similar")
+    placed = met.join(joined, met.doc_id == joined.node, "left").join(pivots, met.doc_id == pivots["at"], "left").select(
+        "shingle", "doc_id", "n", "shared", F.coalesce("component", "doc_id").alias("c"), "pivot", "similar")
+    placed = stored(shared_by_several(placed, "c"), "open-prefixes")
+    other = placed.select("shingle", *[F.col(x).alias(f"{x}_") for x in ("doc_id", "n", "shared", "c", "pivot", "similar")])
+    too_far = F.coalesce((F.col("pivot") == F.col("pivot_")) & (F.abs(F.col("similar") - F.col("similar_")) > FARTHEST), F.lit(False))
+    across = placed.join(other, "shingle").where((F.col("doc_id") < F.col("doc_id_")) & (F.col("c") != F.col("c_")) & ~too_far).select(
         F.col("doc_id").alias("a"), F.col("doc_id_").alias("b"), F.least("shared", "shared_").alias("k"),
         F.col("n").alias("n"), F.col("n_").alias("m"))
-    later = verified(stored(enough(across).join(tried, ["a", "b"], "left_anti"), "later-candidates"), sets)
+    later = compared_sets(stored(enough(across).join(tried, ["a", "b"], "left_anti"), "later-candidates"), sets).where(
+        "linked").select("a", "b")
     final = components(links.union(later))
     return member.join(final, member.rep == final.node, "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "rep", "doc_id").alias("component_id"))

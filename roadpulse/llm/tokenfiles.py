@@ -13,8 +13,8 @@ A corpus is a Parquet dataset with one row per shard of at most about
 and lengths beside it. Spark writes it, so any storage works and a task that
 runs twice leaves one copy.
 
-Words never merge across white space, so each different word of a slice of
-texts is tokenised once.
+The tokenizer must lower-case and never merge across white space, as word-level
+BPE does; each different word of a slice of texts is then tokenised once.
 
 Defined cases: a null or empty text is its end id alone; rows with equal
 ``doc_id`` follow each other; an empty table gives an empty corpus.
@@ -37,7 +37,13 @@ from roadpulse.llm.textarrays import slices, take_words, word_hashes, word_spans
 
 END_ID = 1
 SHARD_TOKENS = 1 << 22
+#: Different words that the tokenizer takes in one call.
+WORDS_A_CALL = 2000
 STEP = 512  # bits between two stored counts
+#: ASCII bytes: 1 for letters, 2 for punctuation other than the apostrophe.
+_KIND = np.array([1 if chr(c).isalpha() else 2 if 32 < c < 127 and not chr(c).isalnum() and c != 39 else 0
+                  for c in range(128)] + [0] * 128, np.int8)
+_FOLD = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8)
 
 
 class WaveletMatrix:
@@ -128,19 +134,43 @@ class WaveletMatrix:
         return values
 
 
-def encode_texts(tokenizer, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, ids, ids per row) for slices of texts, end ids included."""
+def word_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words, cut where ASCII letters and punctuation meet: the tokenizer never
+    joins those either. Apostrophes stay, as it knows endings that have one."""
+    starts, ends, _ = word_spans(data, offsets)
+    letter, mark = _KIND[data] == 1, _KIND[data] == 2
+    cut = np.flatnonzero((letter[:-1] & mark[1:]) | (mark[:-1] & letter[1:])) + 1
+    cut = np.setdiff1d(cut, starts, assume_unique=True)
+    starts, ends = np.sort(np.concatenate([starts, cut])), np.sort(np.concatenate([ends, cut]))
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
+def encode_words(tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of the words, and how many each has."""
+    coded = tokenizer.encode_batch([words[k:k + WORDS_A_CALL] for k in range(0, len(words), WORDS_A_CALL)],
+                                   is_pretokenized=True, add_special_tokens=False)
+    of = [np.array(x.word_ids, np.int64) + k * WORDS_A_CALL for k, x in enumerate(coded)]
+    return (np.array([i for x in coded for i in x.ids], np.uint32),
+            np.bincount(np.concatenate(of), minlength=len(words)) if of else np.zeros(0, np.int64))
+
+
+def encode_texts(tokenizer, plain, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, ids, ids per row) for slices of texts, end ids included.
+    ``plain`` is the tokenizer's bare model, which is all that words of
+    lower-case ASCII letters need."""
     for row, data, offsets in slices(texts, 8 << 20):
-        starts, ends, firsts = word_spans(data, offsets)
+        data = _FOLD[data]
+        starts, ends, firsts = word_pieces(data, offsets)
         _, example, which = np.unique(word_hashes(data, starts, ends, fold=False), return_index=True, return_inverse=True)
-        words = take_words(data, starts[example], ends[example]).to_pylist()
-        coded = [x.ids for x in tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words],
-                                                            add_special_tokens=False)]
-        coded.append([END_ID])
-        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
-        flat = np.fromiter((i for x in coded for i in x), np.uint32, int(sizes.sum()))
+        odd = np.concatenate([[0], np.cumsum(_KIND[data] != 1)])
+        bare = odd[ends[example]] == odd[starts[example]]
+        order = np.argsort(~bare, kind="stable")
+        which = np.argsort(order)[which]
+        words = [w.decode("utf-8", "replace") for w in take_words(data, starts[example[order]], ends[example[order]]).to_pylist()]
+        (flat, sizes), (more, rest) = (encode_words(t, w) for t, w in ((plain, words[:bare.sum()]), (tokenizer, words[bare.sum():])))
+        flat, sizes = np.concatenate([flat, more, [END_ID]]).astype(np.uint32), np.concatenate([sizes, rest, [1]])
         begins = np.cumsum(sizes) - sizes
-        which = np.insert(which, firsts[1:], len(coded) - 1)
+        which = np.insert(which, firsts[1:], len(words))
         lengths = sizes[which]
         stops = np.cumsum(lengths)
         ids = flat[np.repeat(begins[which] - (stops - lengths), lengths) + np.arange(stops[-1] if len(stops) else 0)]
@@ -156,6 +186,7 @@ def write_corpus(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(tokenizer_file)
+        plain = Tokenizer(tokenizer.model)
         depth = max(tokenizer.get_vocab_size() - 1, END_ID).bit_length()
         shard, part, held = TaskContext.get().partitionId(), 0, []
 
@@ -170,7 +201,7 @@ def write_corpus(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
         for batch in batches:
             keys = np.array(batch.column("doc_id").to_pylist(), object)
-            for row, ids, lengths in encode_texts(tokenizer, batch.column("text")):
+            for row, ids, lengths in encode_texts(tokenizer, plain, batch.column("text")):
                 if held and sum(len(x[1]) for x in held) + len(ids) > SHARD_TOKENS:
                     yield closed()
                     part, held = part + 1, []
