@@ -46,16 +46,6 @@ def parse_checked(text: Column, schema: StructType) -> tuple[Column, Column]:
     return parsed, ok
 
 
-def object_members(text: Column) -> Column:
-    """Map of the leading JSON object's members to their raw text; null unless
-    the text begins with one complete JSON object."""
-    return F.from_json(text, _TEXT_MAP, STRICT)
-
-
-def parse_struct(text: Column, schema: StructType) -> Column:
-    """Strict ``from_json``; a field whose value does not fit its type is null
-    while the rest of the object is kept."""
-    return F.from_json(text, schema, STRICT)
 
 
 def finite_or_null(x: Column) -> Column:

@@ -14,19 +14,16 @@ from pyspark.sql import Column, functions as F
 NOISE_FLOOR = 5          # speeds above this get noise
 VEHICLES_PER_RATIO = 20  # vehicles at free flow
 STANDSTILL_COUNT = 100   # count reported for a zero or negative speed
+LARGEST_COUNT = 1e18     # absurd free-flow speeds end here instead of overflowing
 
 
 def jitter_speed(raw_speed: Column, noise: Column) -> Column:
-    return F.when(raw_speed > NOISE_FLOOR, raw_speed + noise).otherwise(raw_speed)
-
-
-def estimate_vehicles(free_flow: Column, speed: Column) -> Column:
-    return F.when(speed > 0, (free_flow / speed * VEHICLES_PER_RATIO).cast("long")) \
-            .otherwise(F.lit(STANDSTILL_COUNT).cast("long"))
+    return F.when(raw_speed > NOISE_FLOOR, F.coalesce(F.try_add(raw_speed, noise), raw_speed)).otherwise(raw_speed)
 
 
 def jitter_count(free_flow: Column, speed: Column, noise: Column) -> Column:
-    return F.when(speed > 0, F.abs((free_flow / speed * VEHICLES_PER_RATIO).cast("long") + noise)) \
+    return F.when(speed > 0, F.abs(F.least(F.greatest(free_flow / speed * VEHICLES_PER_RATIO, F.lit(-LARGEST_COUNT)),
+                                                    F.lit(LARGEST_COUNT)).cast("long") + noise)) \
             .otherwise(F.lit(STANDSTILL_COUNT).cast("long"))
 
 

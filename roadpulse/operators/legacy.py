@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 HEADER = "timestamp,location_name,coordinates,speed,vehicle_count"
-_FIELD = r'("(?:[^"]|"")*"|[^,"]*)'
-RECORD = "^" + ",".join([_FIELD] * 5) + "$"
-TS = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-SPEED = r"^-?\d+(\.0+)?$"
-COUNT = r"^\d+$"
+_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+RECORD = "^" + ",".join([_FIELD] * 5) + r"\z"
+TS = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
+SPEED = r"^-?\d+(\.0+)?\z"
+COUNT = r"^\d+\z"
 
 
 def unquote(field: Column) -> Column:

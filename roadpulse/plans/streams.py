@@ -26,8 +26,10 @@ def _run(query) -> None:
 def enrich_landing(spark: SparkSession, root: str, out: str) -> jobs.EnrichmentTables:
     """Run the enrichment stream over the landing folder ``root``."""
     session.prepare(spark)
-    _run(jobs.start_enrichment(spark, root, read_table(spark, root, "road_points"), out, available_now=True))
-    return jobs.EnrichmentTables(out)
+    points, tables = read_table(spark, root, "road_points"), jobs.EnrichmentTables(out)
+    _run(jobs.start_enrichment(spark, root, points, out, available_now=True))
+    jobs.settle(spark, tables, points)
+    return tables
 
 
 def stream_readings(spark: SparkSession, root: str) -> DataFrame:

@@ -86,7 +86,6 @@ READING_CSV = _s(
     ("coordinates", StringType()), ("speed", LongType()), ("vehicle_count", LongType()),
 )
 
-BOOL = BooleanType()
 
 ENRICHED = _s(
     ("msg_id", LongType()), ("location_id", LongType()), ("poll_ts", TimestampType()),

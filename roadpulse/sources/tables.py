@@ -16,55 +16,21 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Fact tables whose scan is spread over all cores when their files yield
-# fewer splits than the cluster has task slots.
-FACT_TABLES = {"flow_responses", "hub_messages", "legacy_csv_lines", "events"}
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer tasks than task slots.
-
-    On a cluster a landing folder holds many files and row groups, so this
-    is a no-op; it only matters when a table is one file of a few row groups,
-    where the body parsing would otherwise run on a handful of cores.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One landed table, read with its explicit schema."""
-    df = spark.read.schema(TABLES[name]).parquet(table_path(root, name))
-    return spread(df) if name in FACT_TABLES else df
-
-
-def landed_files(spark: SparkSession, root: str, name: str) -> int:
-    """How many files of ``name`` the landing folder holds now."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}*.parquet")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    return 0 if found is None else len(found)
+    return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
-def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None,
-                 spread_few_files: bool = False) -> DataFrame:
-    """A landed table read as a file stream from its landing folder.
+def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A landed table read as a file stream, oldest files first.
 
-    The folder may hold other tables; only files named ``<name>.parquet`` or
-    ``<name>*.parquet`` inside it are picked up, oldest first, so new landed
-    files become new micro-batches. With ``spread_few_files``, a folder that
-    holds fewer files than task slots when the stream starts is round-robin
-    spread before any per-row work (a landing zone of many files is not).
+    The pattern covers a table that is one file, a folder of part files, or a
+    growing set of files ``<name>*.parquet`` in a shared landing folder.
     """
-    reader = (spark.readStream.schema(TABLES[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(TABLES[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    df = reader.parquet(root.rstrip("/"))
-    slots = spark.sparkContext.defaultParallelism
-    if spread_few_files and landed_files(spark, root, name) < slots:
-        df = df.repartition(slots)
-    return df
+    return reader.parquet(f"{root.rstrip('/')}/{name}*.parquet")
 
 
 class Tables:

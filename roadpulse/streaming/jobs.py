@@ -2,11 +2,12 @@
 
 Enrichment (landing zone -> readings and rejects) runs as ``foreachBatch``:
 each micro-batch is parsed, stamped against the cycle times seen so far,
-joined to the static registry and written to its own batch folder. A row
-without ``poll_ts`` whose cycle has no time yet is stamped with ``landed_ts``
-and kept pending; once a later batch brings its cycle's time, the row is
-written again with the right stamp and the readings table keeps the latest
-version of each message.
+joined to the static registry and written to its own batch folder. Redelivered
+copies are identical, so a message is dropped only if its id is already stored
+with the same landing time, however late the copy comes. A row without
+``poll_ts`` whose cycle has no time yet stays pending and is released once, when
+a later batch brings its cycle's time; ``settle`` releases what is left, with
+the landing time as its stamp, when no more input will come.
 
 Downstream jobs read the readings table as a file stream and keep
 Spark-managed state: windows with a watermark on ``poll_ts`` (append mode),
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from roadpulse.operators import hub as hubops
 from roadpulse.operators import incidents, windows
@@ -28,7 +30,7 @@ from roadpulse.sources.tables import stream_table
 from roadpulse.streaming.tables import BatchFolders, KeyedTable
 
 TRIGGER = "60 seconds"
-REDELIVERY_HORIZON = "1 hour"   # redelivered copies land within this of each other
+END_OF_INPUT = 1 << 62          # the batch that ``settle`` writes, after all others
 LATENESS = "10 minutes"
 LATENESS_MICROS = 10 * 60 * 1_000_000
 
@@ -39,12 +41,27 @@ def _trigger(writer, available_now: bool, every: str = TRIGGER):
 
 # -- enrichment ---------------------------------------------------------------
 
+class SeenIds(BatchFolders):
+    """Ids already taken in, with their arrival times. A batch looks only into
+    the files whose arrival times overlap its own."""
+
+    def __init__(self, path: str, key: str, arrival: str):
+        super().__init__(path, StructType([StructField(key, LongType()), StructField(arrival, TimestampType())]))
+        self.key, self.arrival = key, arrival
+
+    def new_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        first, last = batch.agg(F.min(self.arrival), F.max(self.arrival)).first()
+        known = self.read_before(batch.sparkSession, batch_id).where(F.col(self.arrival).between(first, last))
+        return batch.dropDuplicates([self.key]).join(known.select(self.key), self.key, "left_anti").select(*batch.columns)
+
+
 class EnrichmentTables:
     def __init__(self, out: str):
         self.readings = KeyedTable(f"{out}/readings", READINGS_TABLE, ["msg_id"])
         self.rejects = KeyedTable(f"{out}/rejects", REJECTS_TABLE, ["msg_id"])
         self.pending = BatchFolders(f"{out}/pending", PENDING)
         self.cycles = BatchFolders(f"{out}/cycles", CYCLES)
+        self.seen = SeenIds(f"{out}/seen", "msg_id", "landed_ts")
         self.checkpoint = f"{out}/checkpoint"
 
 
@@ -55,29 +72,29 @@ def _latest_pending(spark: SparkSession, pending: BatchFolders, batch_id: int) -
 
 
 def enrichment_batch(spark: SparkSession, tables: EnrichmentTables, dimension: DataFrame,
-                     broadcast_dimension: bool, seed: int | None = resp.noise.DEFAULT_SEED):
-    """The function run on each micro-batch of parsed landed responses."""
+                     broadcast_dimension: bool | None = None, seed: int | None = resp.noise.DEFAULT_SEED):
+    """The function run on each micro-batch of parsed landed responses. Unless
+    told, it checks for each batch whether the registry is small enough to broadcast."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("_new", F.lit(True)).persist()
         # pending rows can only resolve when new cycle times arrive with new rows
-        if rows.isEmpty():
-            rows.unpersist()
+        if batch.isEmpty():
             return
-        pending = _latest_pending(spark, tables.pending, batch_id).withColumn("_new", F.lit(False))
+        rows = tables.seen.new_rows(batch, batch_id).persist()
+        small = is_small(dimension) if broadcast_dimension is None else broadcast_dimension
+        pending = _latest_pending(spark, tables.pending, batch_id)
         batch_cycles = resp.cycle_times(rows)
         known = (tables.cycles.read_before(spark, batch_id).unionByName(batch_cycles)
                  .groupBy("collector_id", "cycle_seq").agg(F.min("_cycle_ts").alias("_cycle_ts")))
         candidates = rows.unionByName(pending)
         stamped = resp.stamp_from(candidates, known).persist()
-        done = resp.finish(stamped, dimension, seed, broadcast_dimension)
-        # rows of this batch are written; pending rows only once their cycle time is known
-        out = done.where(F.col("_new") | ~F.col("stamped_late")).persist()
+        out = resp.finish(stamped.where(~F.col("stamped_late")), dimension, seed, small).persist()
         tables.readings.write(out.where(F.col("reason").isNull()), batch_id)
         tables.rejects.write(out.where(F.col("reason").isNotNull()), batch_id)
         tables.pending.write(stamped.where(F.col("stamped_late")).withColumn("poll_ts", F.lit(None).cast("timestamp")),
                              batch_id)
         tables.cycles.write(batch_cycles, batch_id)
+        tables.seen.write(rows, batch_id)
         out.unpersist()
         stamped.unpersist()
         rows.unpersist()
@@ -85,19 +102,26 @@ def enrichment_batch(spark: SparkSession, tables: EnrichmentTables, dimension: D
     return run
 
 
+def settle(spark: SparkSession, tables: EnrichmentTables, road_points: DataFrame,
+           seed: int | None = resp.noise.DEFAULT_SEED) -> None:
+    """Release the rows whose cycle never got a time. For the end of an input."""
+    dimension = resp.road_dimension(road_points)
+    stamped = resp.stamp_from(_latest_pending(spark, tables.pending, END_OF_INPUT), tables.cycles.read(spark).limit(0))
+    out = resp.finish(stamped, dimension, seed, is_small(dimension)).persist()
+    tables.readings.write(out.where(F.col("reason").isNull()), END_OF_INPUT)
+    tables.rejects.write(out.where(F.col("reason").isNotNull()), END_OF_INPUT)
+    out.unpersist()
+
+
 def start_enrichment(spark: SparkSession, landing: str, road_points: DataFrame, out: str,
                      available_now: bool = False, max_files: int | None = None,
                      every: str = TRIGGER) -> StreamingQuery:
     """Start the landing-zone enrichment stream writing under ``out``."""
     tables = EnrichmentTables(out)
     dimension = resp.road_dimension(road_points)
-    small = is_small(dimension)
-    # parse and drop the body in the scan tasks, so the dedupe shuffle and its
-    # state carry narrow rows only
-    source = (resp.narrow(stream_table(spark, landing, "flow_responses", max_files, spread_few_files=True))
-              .withWatermark("landed_ts", REDELIVERY_HORIZON)
-              .dropDuplicatesWithinWatermark(["msg_id"]))
-    writer = (source.writeStream.foreachBatch(enrichment_batch(spark, tables, dimension, small))
+    # the body is parsed and dropped in the scan tasks, so batches carry narrow rows only
+    source = resp.narrow(stream_table(spark, landing, "flow_responses", max_files))
+    writer = (source.writeStream.foreachBatch(enrichment_batch(spark, tables, dimension))
               .option("checkpointLocation", tables.checkpoint))
     return _trigger(writer, available_now, every).start()
 
@@ -105,14 +129,15 @@ def start_enrichment(spark: SparkSession, landing: str, road_points: DataFrame,
 # -- windows, heatmap and alerts over the readings stream -----------------------
 
 def counted(readings: DataFrame, size: str = windows.WINDOW) -> DataFrame:
-    """Readings that landed at most 10 minutes after their window closed."""
+    """Readings that landed at most 10 minutes after their window closed. Set
+    the watermark first: late readings still move it."""
     end = F.window("poll_ts", size).getField("end")
     return readings.where(F.unix_micros("landed_ts") <= F.unix_micros(end) + F.lit(LATENESS_MICROS))
 
 
 def window_stream(readings: DataFrame) -> DataFrame:
     """Closed 5-minute windows per road, each emitted once in append mode."""
-    return windows.speed_windows(counted(readings).withWatermark("poll_ts", LATENESS))
+    return windows.speed_windows(counted(readings.withWatermark("poll_ts", LATENESS)))
 
 
 def congestion_stream(readings: DataFrame) -> DataFrame:
@@ -121,7 +146,7 @@ def congestion_stream(readings: DataFrame) -> DataFrame:
 
 
 def heatmap_stream(readings: DataFrame) -> DataFrame:
-    return windows.heatmap(counted(readings).withWatermark("poll_ts", LATENESS))
+    return windows.heatmap(counted(readings.withWatermark("poll_ts", LATENESS)))
 
 
 def start_append(df: DataFrame, path: str, checkpoint: str, available_now: bool = False,
@@ -156,6 +181,7 @@ class HubTables:
     def __init__(self, out: str):
         self.readings = KeyedTable(f"{out}/hub_readings", HUB_READINGS, ["sequence_number"])
         self.rejects = KeyedTable(f"{out}/hub_rejects", HUB_REJECTS, ["sequence_number"])
+        self.seen = SeenIds(f"{out}/hub_seen", "sequence_number", "enqueued_ts")
         self.checkpoint = f"{out}/hub_checkpoint"
 
 
@@ -163,16 +189,15 @@ def start_hub_consumer(spark: SparkSession, landing: str, out: str, available_no
                        every: str = TRIGGER) -> StreamingQuery:
     """Decode hub messages into readings and quarantined rejects."""
     tables = HubTables(out)
-    source = (stream_table(spark, landing, "hub_messages")
-              .withWatermark("enqueued_ts", REDELIVERY_HORIZON)
-              .dropDuplicatesWithinWatermark(["sequence_number"]))
+    source = stream_table(spark, landing, "hub_messages")
 
     def run(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        decoded = hubops.decode(batch, deduplicate=False).persist()
+        decoded = hubops.decode(tables.seen.new_rows(batch, batch_id), deduplicate=False).persist()
         tables.readings.write(hubops.hub_readings(decoded), batch_id)
         tables.rejects.write(hubops.hub_rejects(decoded), batch_id)
+        tables.seen.write(decoded, batch_id)
         decoded.unpersist()
 
     writer = source.writeStream.foreachBatch(run).option("checkpointLocation", tables.checkpoint)
@@ -181,8 +206,8 @@ def start_hub_consumer(spark: SparkSession, landing: str, out: str, available_no
 
 def hub_window_stream(hub_readings: DataFrame, size: str = windows.WINDOW) -> DataFrame:
     end = F.window("reading_ts", size).getField("end")
-    kept = hub_readings.where(F.unix_micros("enqueued_ts") <= F.unix_micros(end) + F.lit(LATENESS_MICROS))
-    return windows.hub_windows(kept.withWatermark("reading_ts", LATENESS), size)
+    kept = hub_readings.withWatermark("reading_ts", LATENESS).where(F.unix_micros("enqueued_ts") <= F.unix_micros(end) + F.lit(LATENESS_MICROS))
+    return windows.hub_windows(kept, size)
 
 
 def start_incident_state(spark: SparkSession, landing: str, table: KeyedTable, checkpoint: str,

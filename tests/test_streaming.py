@@ -46,6 +46,7 @@ def enrich_in_steps(spark, scratch, root):
         release(paths, step)
         q = jobs.start_enrichment(spark, landing, points, out, available_now=True, max_files=1)
         q.awaitTermination()
+    jobs.settle(spark, jobs.EnrichmentTables(out), points)
     return jobs.EnrichmentTables(out), fr, points
 
 
