@@ -35,7 +35,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document gets a shard and a slot in it."""
-    return sharding.shard_documents(docs).select("row.*", "shard", "slot")
+    own = [f"row.`{c}`" for c in docs.columns if c not in ("shard", "slot")]
+    return sharding.shard_documents(docs).select(*own, "shard", "slot")
 
 
 STAGES = [("quality rules", reject_junk), ("near duplicates", keep_one_copy), ("benchmark decontamination", drop_benchmark_leaks),
