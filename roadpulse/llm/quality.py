@@ -56,14 +56,15 @@ def chi_square_limit(tail: float, dims: int) -> float:
 
 def repeated_words(w: Column) -> Column:
     """Words inside three-word windows that occur at least twice."""
-    windows = F.slice(F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2))),
-                      1, F.greatest(F.size(w) - 2, F.lit(0)))
+    hashed = F.transform(w, lambda x: F.xxhash64(x))
+    windows = let(hashed, lambda h: F.slice(F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + 1), F.get(h, i + 2))),
+                                            1, F.greatest(F.size(h) - 2, F.lit(0))))
 
     def covered(h: Column) -> Column:
-        keyed = F.array_sort(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i"))))
+        keyed = F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i"))))
         again = let(keyed, lambda s: F.filter(s, lambda x, k: (F.get(s, k - 1)["h"] == x["h"])
                                               | (F.get(s, k + 1)["h"] == x["h"])))
-        starts = F.array_sort(F.transform(again, lambda x: x["i"]))
+        starts = F.sort_array(F.transform(again, lambda x: x["i"]))
         return let(starts, lambda p: F.aggregate(
             F.transform(p, lambda x, k: F.when(k == 0, 3).otherwise(F.least(F.lit(3), x - F.get(p, k - 1)))),
             F.lit(0), lambda a, x: a + x))
