@@ -174,7 +174,11 @@ def estimate(points: DataFrame) -> DataFrame:
 
 
 def judge(points: DataFrame, estimates: DataFrame) -> DataFrame:
-    """Adds ``base_failed``, ``distance`` and ``kept`` to counted documents."""
+    """Adds ``base_failed``, ``distance`` and ``kept`` to counted documents.
+
+    ``kept`` is one condition on purpose: as a conjunction, a filter on it would
+    be split and its first half would count each text again below the join.
+    """
     dims = len(FEATURES)
     worse = sum((F.greatest((F.col(f"x{k}") - F.col(f"m{k}")) / F.sqrt(f"s{k}_{k}"), F.lit(0.0)) for k in (1, 2, 3)),
                 F.abs((F.col("x0") - F.col("m0")) / F.sqrt("s0_0")))
@@ -182,7 +186,7 @@ def judge(points: DataFrame, estimates: DataFrame) -> DataFrame:
     failed = base_failed(F.col("c"))
     outlier = F.coalesce((F.col("distance") > limit) & (worse > math.sqrt(limit) / 2), F.lit(False))
     return with_distance(join_groups(points, estimates.drop("grp")), dims).withColumns(
-        {"base_failed": failed, "kept": ~failed & ~outlier})
+        {"base_failed": failed, "kept": F.when(failed, F.lit(False)).otherwise(~outlier)})
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
