@@ -102,3 +102,46 @@ def test_district_rollup(odd):
     assert set(got) == set(acc)
     for k, s in acc.items():
         assert got[k].readings == len(s) and close(got[k].avg_speed, sum(s) / len(s))
+
+
+def by_road_and_day(rows):
+    days = defaultdict(list)
+    for x in rows:
+        days[(x["location_id"], x["poll_ts"].date())].append(x)
+    return days
+
+
+def test_slowest_roads_daily(odd):
+    r, rows, _ = odd
+    ranked = defaultdict(list)
+    for (road, day), xs in by_road_and_day(x for x in rows if x["free_flow_speed"] is not None).items():
+        free = sum(x["free_flow_speed"] for x in xs)
+        if len(xs) >= 5 and free > 0:
+            ranked[day].append((sum(x["speed"] for x in xs) / free, road, len(xs)))
+    want = {(day, i + 1, road, n) for day, xs in ranked.items() for i, (_, road, n) in enumerate(sorted(xs)[:3])}
+    got = reports.slowest_roads_daily(r, top=3, min_readings=5).collect()
+    assert want and {(g.date, g["rank"], g.location_id, g.readings) for g in got} == want
+
+
+def test_travel_times_and_confidence_by_day(odd):
+    r, rows, _ = odd
+    times = {k: sorted(x["travel_time"] for x in xs)
+             for k, xs in by_road_and_day(x for x in rows if x["travel_time"] is not None).items()}
+    got = {(g.location_id, g.date): g for g in reports.travel_time_daily(r).collect()}
+    assert got.keys() == times.keys()
+    for k, t in times.items():
+        assert (got[k].n, got[k].p95_travel_time, got[k].max_travel_time) == (len(t), t[-(-95 * len(t) // 100) - 1], t[-1])
+    low = {k: (len(xs), sum(x["confidence"] < 0.5 for x in xs))
+           for k, xs in by_road_and_day(x for x in rows if x["confidence"] is not None).items()}
+    assert {(g.location_id, g.date): (g.rated, g.low) for g in reports.low_confidence_share(r).collect()} == low
+
+
+def test_free_flow_changes(odd):
+    r, rows, _ = odd
+    last, want = {}, set()
+    for x in sorted((x for x in rows if x["free_flow_speed"] is not None), key=lambda x: (x["poll_ts"], x["msg_id"])):
+        old = last.get(x["location_id"], x["free_flow_speed"])
+        if old != x["free_flow_speed"]:
+            want.add((x["msg_id"], old, x["free_flow_speed"]))
+        last[x["location_id"]] = x["free_flow_speed"]
+    assert {(g.msg_id, g.old_free_flow, g.new_free_flow) for g in reports.free_flow_changes(r).collect()} == want
