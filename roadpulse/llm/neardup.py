@@ -10,10 +10,11 @@ all pairs:
    prefixes are ``k - 1`` longer. Each document picks the ``k`` whose estimated
    candidates cost least: documents full of common passages take longer
    prefixes and so need more shared shingles before anyone compares them.
+   The sizes of both sets fix how many shingles a link needs, so for each pair
+   only the places in that order count from which so many can still follow.
 3. Within the documents that share a prefix shingle, the smallest id is
    compared first. What links to it is one component and needs no comparison
-   inside; only pairs that still lie in different components follow, without
-   those that their distances to a common first document rule out.
+   inside; only pairs that still lie in different components follow.
 4. Candidates are verified on their whole sets.
 
 Defined cases: lower-cased A-Z; texts of one to four words have their whole
@@ -28,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.llm.common import stored
@@ -43,9 +44,6 @@ FREQUENT = 1 << 14
 MOST_SHARED = 6
 #: Cost of comparing a candidate, in prefix entries written.
 COMPARE_COST = 4.0
-#: Jaccard distance is a metric: documents whose distances to a third differ by
-#: more than a link allows cannot link (with room for rounding).
-FARTHEST = 1 - THRESHOLD_PERCENT / 100 + 1e-9
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -126,7 +124,7 @@ def chosen_prefix(s: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> tu
 
 
 def prefixes(docs: DataFrame, frequent: pa.Table) -> DataFrame:
-    """``shingle, doc_id, n, shared``: the entries of all prefixes."""
+    """``shingle, doc_id, n, shared, place``: the entries of all prefixes."""
     hashes = frequent["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     shared = docs.sparkSession.sparkContext.broadcast((hashes[order], frequent["n"].to_numpy()[order]))
@@ -142,11 +140,12 @@ def prefixes(docs: DataFrame, frequent: pa.Table) -> DataFrame:
                 lengths = [len(p) for p in parts]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(signed(np.concatenate(parts))), batch.column("doc_id").take(pa.array(np.repeat(rows, lengths))),
-                    pa.array(np.repeat(sizes, lengths).astype(np.int32)), pa.array(np.repeat(needs, lengths).astype(np.int32))],
-                    ["shingle", "doc_id", "n", "shared"])
+                    pa.array(np.repeat(sizes, lengths).astype(np.int32)), pa.array(np.repeat(needs, lengths).astype(np.int32)),
+                    pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in lengths]))],
+                    ["shingle", "doc_id", "n", "shared", "place"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    return rows.mapInArrow(emit, "shingle long, doc_id long, n int, shared int")
+    return rows.mapInArrow(emit, "shingle long, doc_id long, n int, shared int, place int")
 
 
 def packed_sets(docs: DataFrame) -> DataFrame:
@@ -160,24 +159,25 @@ def packed_sets(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(pack, "doc_id long, shingles binary")
 
 
-def compared_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` with their sets' Jaccard similarity and whether it
-    suffices for a link."""
+def linked_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose sets are similar enough for a link. Only the
+    documents that occur in a pair get their sets written out."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            similar, linked = [], []
+            linked = []
             for x, y in zip(batch.column("x"), batch.column("y")):
                 x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
                 at = np.searchsorted(x, y)
                 both = int((x[np.minimum(at, len(x) - 1)] == y).sum())
-                similar.append(both / (len(x) + len(y) - both))
                 linked.append(100 * both >= THRESHOLD_PERCENT * (len(x) + len(y) - both))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(similar, pa.float64()),
-                                              pa.array(linked, pa.bool_())], ["a", "b", "similar", "linked"])
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
+    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = stored(packed_sets(docs.select("doc_id", "text").join(named, "doc_id", "left_semi")).dropDuplicates(["doc_id"]),
+                  "shingle-sets")
     left, right = (sets.withColumnsRenamed({"doc_id": k, "shingles": v}) for k, v in (("a", "x"), ("b", "y")))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long, similar double, linked boolean")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -193,30 +193,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         member.where("doc_id = rep").select("doc_id").distinct(), "doc_id", "left_semi")
     met = stored(shared_by_several(classed, "doc_id"), "shared-prefixes")
 
-    first = met.groupBy("shingle").agg(F.min(F.struct("doc_id", "n", "shared")).alias("p"))
-    tried = met.join(first, "shingle").where("p.doc_id < doc_id").select(
-        F.col("p.doc_id").alias("a"), F.col("doc_id").alias("b"), F.least("shared", "p.shared").alias("k"),
-        F.col("n").alias("n"), F.col("p.n").alias("m"))
-    tried = stored(enough(tried), "first-candidates")
-    compared = stored(met.select("doc_id").distinct(), "compared-ids")
-    sets = stored(packed_sets(docs.select("doc_id", "text").join(compared, "doc_id", "left_semi")).dropDuplicates(["doc_id"]),
-                  "shingle-sets")
-    first_results = stored(compared_sets(tried, sets), "first-results")
-    links = first_results.where("linked").select("a", "b")
+    first = met.groupBy("shingle").agg(F.min(F.struct("doc_id", "n", "shared", "place")).alias("p")).select("shingle", "p.*")
+    tried = stored(candidates(first, met, F.col("x.doc_id") < F.col("y.doc_id")), "first-candidates")
+    links = stored(linked_pairs(tried, docs), "first-links")
 
     joined = components(links)
-    pivots = first_results.groupBy(F.col("b").alias("at")).agg(F.max(F.struct("similar", "a")).alias("near")).select(
-        "at", F.col("near.a").alias("pivot"), "near.similar")
-    placed = met.join(joined, met.doc_id == joined.node, "left").join(pivots, met.doc_id == pivots["at"], "left").select(
-        "shingle", "doc_id", "n", "shared", F.coalesce("component", "doc_id").alias("c"), "pivot", "similar")
+    placed = met.join(joined, met.doc_id == joined.node, "left").select(*met.columns, F.coalesce("component", "doc_id").alias("c"))
     placed = stored(shared_by_several(placed, "c"), "open-prefixes")
-    other = placed.select("shingle", *[F.col(x).alias(f"{x}_") for x in ("doc_id", "n", "shared", "c", "pivot", "similar")])
-    too_far = F.coalesce((F.col("pivot") == F.col("pivot_")) & (F.abs(F.col("similar") - F.col("similar_")) > FARTHEST), F.lit(False))
-    across = placed.join(other, "shingle").where((F.col("doc_id") < F.col("doc_id_")) & (F.col("c") != F.col("c_")) & ~too_far).select(
-        F.col("doc_id").alias("a"), F.col("doc_id_").alias("b"), F.least("shared", "shared_").alias("k"),
-        F.col("n").alias("n"), F.col("n_").alias("m"))
-    later = compared_sets(stored(enough(across).join(tried, ["a", "b"], "left_anti"), "later-candidates"), sets).where(
-        "linked").select("a", "b")
+    across = candidates(placed, placed, (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.c") != F.col("y.c")))
+    later = linked_pairs(stored(across.join(tried, ["a", "b"], "left_anti"), "later-candidates"), docs)
     final = components(links.union(later))
     return member.join(final, member.rep == final.node, "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "rep", "doc_id").alias("component_id"))
@@ -229,11 +214,17 @@ def shared_by_several(entries: DataFrame, what: str) -> DataFrame:
         "low < high").drop("low", "high")
 
 
-def enough(pairs: DataFrame) -> DataFrame:
-    """Pairs of fitting sizes that share as many prefix shingles as they must."""
-    fitting = pairs.where(100 * F.least("n", "m") >= THRESHOLD_PERCENT * F.greatest("n", "m"))
-    return fitting.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"), F.max("k").alias("k")).where(
-        "shared >= k").select("a", "b")
+def candidates(xs: DataFrame, ys: DataFrame, chosen: Column) -> DataFrame:
+    """Pairs ``a, b`` of prefix entries' documents that may link. A link needs
+    ``least`` common shingles, so the k-th of them in the global order has
+    ``least - k`` behind it in both sets: only earlier places count."""
+    n, m, k = F.col("x.n"), F.col("y.n"), F.least("x.shared", "y.shared")
+    least = F.ceil(THRESHOLD_PERCENT * (n + m) / (100 + THRESHOLD_PERCENT) - 1e-6)
+    early = (F.col("x.place") < n - least + k) & (F.col("y.place") < m - least + k)
+    fitting = 100 * F.least(n, m) >= THRESHOLD_PERCENT * F.greatest(n, m)
+    met = xs.alias("x").join(ys.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & chosen & fitting & early)
+    return met.groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).agg(
+        F.count(F.lit(1)).alias("shared"), F.max(k).alias("k")).where("shared >= k").select("a", "b")
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
