@@ -43,7 +43,8 @@ def parse_flow(responses: DataFrame, body: str = "body", keep_body: bool = False
 
     Adds ``json_ok`` (the body begins with one complete JSON object),
     ``segment_ok`` (flowSegmentData is an object), ``has_free_flow_key``,
-    ``raw_speed``, ``free_flow_speed``, ``travel_time`` and ``confidence``,
+    ``raw_speed``, ``free_flow_speed``, ``travel_time``, ``confidence`` and
+    ``road_closed`` (roadClosure is the JSON value true),
     plus ``segment_keys`` (the object's key names) when ``with_keys``.
     Speeds and travel time are integer literals or null; confidence is a
     JSON number or null. The key list is only extracted where it decides
@@ -64,7 +65,8 @@ def parse_flow(responses: DataFrame, body: str = "body", keep_body: bool = False
            .withColumn("travel_time", F.when(F.col("segment_ok"), F.col("_seg.currentTravelTime")))
            .withColumn("free_flow_travel_time", F.when(F.col("segment_ok"), F.col("_seg.freeFlowTravelTime")))
            .withColumn("confidence", F.when(F.col("segment_ok"),
-                       jsontext.finite_or_null(F.col("_seg.confidence")))))
+                       jsontext.finite_or_null(F.col("_seg.confidence"))))
+           .withColumn("road_closed", F.col("segment_ok") & F.coalesce("_seg.roadClosure", F.lit(False))))
     if with_keys:
         out = out.withColumn("segment_keys", F.when(F.col("segment_ok"), keys))
     out = out.drop("_seg", "_p")
@@ -193,6 +195,11 @@ def readings_with_travel_times(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNull()).select(*ENRICHED_COLUMNS, "free_flow_travel_time")
 
 
+def readings_with_closure(classified: DataFrame) -> DataFrame:
+    """Readings and whether the road was reported closed."""
+    return classified.where(F.col("reason").isNull()).select(*ENRICHED_COLUMNS, "road_closed")
+
+
 def readings_with_landing(classified: DataFrame) -> DataFrame:
     """Readings plus the landing columns some reports need."""
     return classified.where(F.col("reason").isNull()).select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from roadpulse import session
-from roadpulse.operators import (alerts, history, hub, incidents, legacy, models, quality, registry,
+from roadpulse.operators import (alerts, history, hub, incidents, legacy, models, network, quality, registry,
                                  reports, windows)
 from roadpulse.operators import responses as resp
 from roadpulse.plans.common import classified, readings, tables
@@ -48,6 +48,28 @@ def alert_precision_recall(spark: SparkSession, root: str) -> DataFrame:
                                          incident_timeline(spark, root))
 
 
+def alert_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Road events for operators: merged alerts with speeds and incidents."""
+    r = readings(spark, root).select("msg_id", "location_id", "poll_ts", "speed", "free_flow_speed").checkpoint()
+    return network.alert_feed(alerts.congestion_alerts(windows.speed_windows(r)), alerts.accident_alerts(r), r,
+                              incident_timeline(spark, root), tables(spark, root).road_points)
+
+
+def congestion_spillover(spark: SparkSession, root: str) -> DataFrame:
+    """Nearby roads to which a road's congestion tends to spread."""
+    return network.congestion_spillover(congestion_episodes(spark, root), tables(spark, root).road_points)
+
+
+def corridor_speed_by_class(spark: SparkSession, root: str) -> DataFrame:
+    """Length-weighted average speed per road class and 5-minute window."""
+    return network.speed_by_class(windows.speed_windows(readings(spark, root)), tables(spark, root).road_points)
+
+
+def road_closure_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which a road was reported closed."""
+    return network.closure_periods(resp.readings_with_closure(classified(spark, root)))
+
+
 # -- readings reports -------------------------------------------------------
 
 def road_availability_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -69,6 +69,7 @@ FLOW_SEGMENT = StructType([
         StructField("currentTravelTime", LongType()),
         StructField("freeFlowTravelTime", LongType()),
         StructField("confidence", DoubleType()),
+        StructField("roadClosure", BooleanType()),
     ])),
 ])
 
@@ -113,7 +114,7 @@ PENDING = _s(
     ("landed_ts", TimestampType()), ("json_ok", BooleanType()), ("segment_ok", BooleanType()),
     ("has_free_flow_key", BooleanType()),
     ("raw_speed", LongType()), ("free_flow_speed", LongType()), ("travel_time", LongType()),
-    ("free_flow_travel_time", LongType()), ("confidence", DoubleType()),
+    ("free_flow_travel_time", LongType()), ("confidence", DoubleType()), ("road_closed", BooleanType()),
 )
 
 CYCLES = _s(("collector_id", StringType()), ("cycle_seq", LongType()), ("_cycle_ts", TimestampType()))
