@@ -161,7 +161,8 @@ def packed_sets(docs: DataFrame) -> DataFrame:
 
 def linked_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose sets are similar enough for a link. Only the
-    documents that occur in a pair get their sets written out."""
+    documents that occur in a pair have their sets shuffled, once for both sides;
+    sets grow with the input, so neither join may broadcast them."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,10 +175,10 @@ def linked_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(packed_sets(docs.select("doc_id", "text").join(named, "doc_id", "left_semi")).dropDuplicates(["doc_id"]),
-                  "shingle-sets")
+    named = stored(named, "compared-ids")
+    sets = packed_sets(docs.select("doc_id", "text").join(named, "doc_id", "left_semi")).dropDuplicates(["doc_id"])
     left, right = (sets.withColumnsRenamed({"doc_id": k, "shingles": v}) for k, v in (("a", "x"), ("b", "y")))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+    return pairs.join(left.hint("merge"), "a").join(right.hint("merge"), "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
