@@ -12,10 +12,11 @@ Everything is DataFrame expressions. The texts are read once for the counts;
 the estimation steps run over the narrow counts and return one row per group.
 
 Defined cases: a null or blank text has no words and fails the base rules; null
-language or source form groups of their own; groups with fewer than
-``MIN_GROUP`` documents are judged with their language's documents, and
-languages with fewer with all documents; equal rows get equal verdicts; extra
-columns of the input pass through ``reject_documents`` untouched.
+language or source form groups of their own; sources with fewer than
+``MIN_GROUP`` documents that pass the base rules are judged by all documents of
+their language, those of large sources included, and where these are fewer too,
+by all documents; equal rows get equal verdicts; extra columns of the input pass
+through ``reject_documents`` untouched.
 """
 
 from __future__ import annotations
@@ -127,14 +128,28 @@ def with_distance(points: DataFrame, dims: int) -> DataFrame:
     return points.withColumn("distance", total).drop(*[f"z{i}" for i in range(dims)])
 
 
+def levels() -> list[Column]:
+    """The groups a document belongs to: its source, its language and all."""
+    return [F.to_json(F.struct(F.lit(1).alias("level"), "lang", "source")), F.to_json(F.struct(F.lit(2).alias("level"), "lang")),
+            F.lit("all")]
+
+
 def group_keys(points: DataFrame) -> DataFrame:
-    """For each language and source, the group its documents are judged in."""
-    own = points.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
+    """For each language and source, the group its documents are judged by: the
+    first level with enough documents that pass the base rules."""
+    own = points.groupBy("lang", "source").agg(F.count_if(~base_failed(F.col("c"))).alias("n"))
     by_lang = own.groupBy(F.col("lang").alias("lang_")).agg(F.sum("n").alias("n_lang"))
+    source, language, everything = levels()
     return own.join(by_lang, F.col("lang").eqNullSafe(F.col("lang_"))).select(
-        "lang", "source", F.when(F.col("n") >= MIN_GROUP, F.to_json(F.struct(F.lit(1).alias("level"), "lang", "source")))
-        .when(F.col("n_lang") >= MIN_GROUP, F.to_json(F.struct(F.lit(2).alias("level"), "lang")))
-        .otherwise("all").alias("grp"))
+        "lang", "source", F.when(F.col("n") >= MIN_GROUP, source).when(F.col("n_lang") >= MIN_GROUP, language)
+        .otherwise(everything).alias("grp"))
+
+
+def memberships(keys: DataFrame) -> DataFrame:
+    """For each language and source, every group its documents help to estimate,
+    less the groups that nothing is judged by."""
+    return keys.select("lang", "source", F.explode(F.array(*levels())).alias("grp")).join(
+        keys.select("grp").distinct(), "grp", "left_semi")
 
 
 def join_groups(left: DataFrame, groups: DataFrame) -> DataFrame:
@@ -147,12 +162,14 @@ def estimate(points: DataFrame) -> DataFrame:
     """Minimum covariance determinant estimates for each language and source.
 
     ``points`` has ``lang, source, c, x*``; texts that fail the base rules do
-    not take part. Each concentration step keeps the documents closest to the
-    current centre and estimates centre and covariance from them.
+    not take part, the others in the estimates of all their groups. Each
+    concentration step keeps the documents closest to the current centre and
+    estimates centre and covariance from them.
     """
     dims = len(FEATURES)
     keys = stored(group_keys(points), "quality-groups")
-    kept = join_groups(points.where(~base_failed(F.col("c"))), keys).select("grp", *[f"x{k}" for k in range(dims)])
+    kept = join_groups(points.where(~base_failed(F.col("c"))), memberships(keys)).select(
+        "grp", *[f"x{k}" for k in range(dims)])
     floors = list(FEATURES.values())
     core = chi_square_limit(1 - CORE_SHARE, dims)
     widen = CORE_SHARE / (1 - chi_square_tail(core, dims + 2))
@@ -164,7 +181,7 @@ def estimate(points: DataFrame) -> DataFrame:
     for _ in range(STEPS):
         current = stored(factored(current, dims), "quality-estimate")
         near = with_distance(kept.join(current, "grp"), dims).select("grp", *[f"x{k}" for k in range(dims)], "distance")
-        limit = near.groupBy("grp").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))
+        limit = stored(near.groupBy("grp").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit")), "quality-limits")
         current = near.join(limit, "grp").where("distance <= limit").groupBy("grp").agg(
             *[F.avg(f"x{k}").alias(f"m{k}") for k in range(dims)],
             *[(F.covar_pop(f"x{i}", f"x{j}") * widen + F.lit(floors[i] ** 2 if i == j else 0.0)).alias(f"s{i}_{j}")

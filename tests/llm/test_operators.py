@@ -157,6 +157,17 @@ def test_quality_keeps_prose_and_rejects_symbol_noise(spark):
     assert (got[900].n_symbols, got[903].n_repeat_words) == (450, 180)
 
 
+def test_small_sources_are_judged_by_all_documents_of_their_language(spark):
+    def noise(seed):  # made up for the test
+        return " ".join(w + "$$$" for w in prose(seed, 150).split())
+
+    rows = [(i, prose(i, 150), "en", "large") for i in range(300)] + [(900, noise(1), "en", "alone"), (901, noise(2), "fr", "alone")] + [
+        (910 + i, noise(i), "en", "mostly noise") for i in range(4)] + [(914, prose(914, 150), "en", "mostly noise")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id for r in quality.reject_documents(table).collect()}
+    assert {i for i in kept if i >= 900} == {914} and len(kept) >= 299
+
+
 def test_empty_tables(docs, items):
     none = docs.where("doc_id < 0")
     for result in (wordmodel.score_documents(none), language.predict_languages(none), licenses.find_licenses(none),
