@@ -47,8 +47,13 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of every document without passages of earlier ones."""
-    return repeats.remove_repeats(table(spark, folder, "documents"))
+    """Size and digest of what is left of every document without passages of
+    earlier ones."""
+    kept = F.coalesce("kept", F.lit("").cast("binary"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
+    return repeats.remove_repeats(table(spark, folder, "documents")).select(
+        "doc_id", (F.length(kept) + n_removed).alias("n_bytes"), n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2(kept, 256).alias("kept_sha256"))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

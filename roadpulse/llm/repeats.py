@@ -19,14 +19,14 @@ but needs a row per byte; here only suffixes that can matter are sorted.
 A passage that a third of all documents share reaches a part once per chunk,
 not once per document. All hash ranges and chunks grow in number with the input.
 
-Defined cases: null and empty texts and those under 50 bytes keep all bytes;
+Defined cases: null texts stay null; empty texts and those under 50 bytes keep
+all bytes; a span may begin or end inside a character, so what stays is bytes;
 rows without a ``doc_id`` come after all others; rows with equal ids never
 remove each other's bytes; equal texts lose everything but their first row.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -159,7 +159,7 @@ class Chunk:
         mask = np.where(self.doc[self.run] > self.doc[self.run[self.lead]][self.of], ALL, told[self.of])
         order = np.argsort(self.run)
         run, mask = self.run[order], mask[order]
-        sizes, removed, spans, sums = [], [], [], []
+        kept, edges, counts = [], [], [0]
         stop = 0
         for (_, data, offsets), count in zip(self.slices, self.counts):
             own = slice(*np.searchsorted(run, (stop, stop + count)))
@@ -174,12 +174,13 @@ class Chunk:
             keep = np.cumsum(edge[:-1]) == 0
             for a, b in zip(offsets[:-1], offsets[1:]):
                 k = keep[a:b]
-                sizes.append(b - a)
-                removed.append(b - a - int(k.sum()))
-                spans.append(int(np.count_nonzero(np.diff(np.concatenate([[True], k]).view(np.int8)) == -1)))
-                sums.append(hashlib.sha256(data[a:b][k] if removed[-1] else data[a:b]).hexdigest())
-        return pa.table([self.ids, pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()),
-                         pa.array(sums, pa.string())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+                kept.append(data[a:b][k].tobytes())
+                edges.append(np.flatnonzero(np.diff(np.concatenate([[True], k, [True]]))))
+                counts.append(len(edges[-1]) // 2)
+        edges = np.concatenate(edges).astype(np.int64).reshape(-1, 2)
+        spans = pa.StructArray.from_arrays([pa.array(edges[:, 0]), pa.array(edges[:, 1])], ["start", "end"])
+        return pa.table([self.ids, pa.array(kept, pa.binary(), mask=self.texts.is_null().to_numpy(zero_copy_only=False)),
+                         pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), spans)], ["doc_id", "kept", "removed"])
 
 
 def recurring(table: pa.Table) -> pa.Table:
@@ -253,8 +254,8 @@ def earlier_owners(table: pa.Table) -> pa.Table:
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id, n_bytes, n_removed, n_spans`` and the
-    SHA-256 of the bytes that stay."""
+    """One row per document: ``doc_id``, the bytes that stay (``kept``) and the
+    ``removed`` spans, as ``start`` and ``end`` in bytes of the UTF-8 text."""
     parts = pieces(docs, 2)
     digest = F.xxhash64("doc_id", "text")
     chunks = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", digest.alias("digest"),
@@ -282,4 +283,4 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         ask_texts, "part int, chunk int, docs binary, sizes binary, texts binary").groupBy("part").applyInArrow(earlier_owners, answer)
     both = recur.union(owners.withColumn("part", F.col("part") + F.lit(parts)).select("chunk", "part", "answer"))
     return chunks.cogroup(both.groupBy("chunk")).applyInArrow(
-        remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+        remove, "doc_id long, kept binary, removed array<struct<start: long, end: long>>")

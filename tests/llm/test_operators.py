@@ -13,8 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from roadpulse.llm import (contamination, language, licenses, mixing, neardup, quality, repeats, sharding, tokenfiles,
-                           wordmodel)
+from roadpulse.llm import (contamination, language, licenses, mixing, neardup, quality, queries, repeats, sharding,
+                           tokenfiles, wordmodel)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, n int, shard int, chunk string"
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -107,9 +107,11 @@ def test_near_duplicates(docs):
     assert sorted(r.doc_id for r in neardup.one_of_each(docs).collect()) == [1, *range(5, 14)]
 
 
-def test_repeated_passages_against_brute_force(docs):
+def test_repeated_passages_against_brute_force(spark, docs, scratch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    left = {r.doc_id: r for r in repeats.remove_repeats(docs).collect()}
     seen = {}
-    for r in sorted(repeats.remove_repeats(docs).collect()):
+    for r in sorted(queries.repeated_passages(spark, scratch).collect()):
         data = (TEXTS[r.doc_id - 1] or "").encode()
         gone = bytearray(len(data))
         for k in range(len(data) - 49):
@@ -118,6 +120,9 @@ def test_repeated_passages_against_brute_force(docs):
         kept = bytes(b for b, g in zip(data, gone) if not g)
         spans = len(re.findall(b"\1+", bytes(gone)))
         assert tuple(r)[1:] == (len(data), sum(gone), spans, hashlib.sha256(kept).hexdigest())
+        assert left[r.doc_id].kept == (None if TEXTS[r.doc_id - 1] is None else kept)
+        assert [tuple(x) for x in left[r.doc_id].removed] == [m.span() for m in re.finditer(b"\1+", bytes(gone))]
+    assert len(left) == len(TEXTS)
 
 
 def test_shards_are_even_and_slots_gapless(spark):
