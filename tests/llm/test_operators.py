@@ -88,6 +88,13 @@ def test_leaks_survive_case_and_punctuation(docs, items):
     assert kept.columns == docs.columns and kept.count() == len(TEXTS) - 1
 
 
+def test_leaks_of_short_items_and_unspaced_scripts(spark):
+    table = spark.createDataFrame([(1, "He asked: who wrote Hamlet? Nobody knew."), (2, "Hamlet wrote who knows what"), (3, "昨日、日本の首都はどこですかと聞いた。"),
+                                   (4, "首都は日本"), (5, "水は何度で凍る")], "doc_id long, text string")
+    short = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "日本の首都はどこですか"), (3, "何度"), (4, "?!")], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in contamination.find_leaks(table, short).collect()) == [(1, 1), (3, 2), (5, 3)]
+
+
 def test_mixture_uses_every_document_and_meets_its_budgets(spark):
     rows = [(i, "w " * (1 + i % 7), "big" if i % 10 else "small") for i in range(3000)] + [(5000, None, None)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
