@@ -59,6 +59,15 @@ def test_language_model_counts_and_prefers_seen_text(docs):
         assert r.score < 0
 
 
+def test_every_letter_of_a_long_word_counts(spark):
+    r = random.Random(5)
+    word = "".join(r.choice("abcdefghijklmnop") for _ in range(20000))
+    held = [i for i in range(100, 200) if zlib.crc32(str(i).encode()) % 7 == 2]
+    rows = [(i, prose(i, 50)) for i in range(20)] + [(held[0], word[:1000]), (held[1], word)]
+    got = {r.doc_id: r.score for r in wordmodel.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[held[1]] / got[held[0]] == pytest.approx(20, rel=0.1)
+
+
 def test_letter_model_sums_to_one():
     text = np.frombuffer(b"thethisthat", np.uint8)
     cells, n = np.unique(wordmodel.letter_cells(text, np.array([3, 4, 4]))[0], return_counts=True)
