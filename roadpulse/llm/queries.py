@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import (contamination, language, licenses, mixing, neardup, quality, repeats, sharding, tokenfiles,
+from roadpulse.llm import (contamination, filteraudit, language, licenses, mixing, neardup, quality, repeats, sharding, tokenfiles,
                            wordmodel)
 from roadpulse.session import prepare
 
@@ -71,3 +71,8 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     return quality.quality_verdicts(table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each filter removes from each source, in every order of the filters."""
+    return filteraudit.audit_filters(filteraudit.failure_counts(table(spark, folder, "documents"), table(spark, folder, "labels")))
