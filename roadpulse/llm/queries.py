@@ -7,9 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import (contamination, filteraudit, language, licenses, mixing, neardup, quality, repeats, sharding, tokenfiles,
-                           wordmodel)
-from roadpulse.session import prepare
+from roadpulse.llm import (contamination, filteraudit, language, lexical, licenses, mixing, neardup, quality, repeats,
+                           sharding, tokenfiles, webarchive, wordmodel)
+from roadpulse.session import prepare, run_folder
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,3 +76,17 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What each filter removes from each source, in every order of the filters."""
     return filteraudit.audit_filters(filteraudit.failure_counts(table(spark, folder, "documents"), table(spark, folder, "labels")))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, digest and record type of every page, read back from its archive."""
+    archive = run_folder(spark, "web-archive")
+    webarchive.write_archive(table(spark, folder, "pages"), archive)
+    page = [F.regexp_extract(c, r"-?\d+", 0).try_cast("long") for c in ("record_id", "refers_to")]
+    return webarchive.read_archive(spark, archive, payloads=False).where("last").select(
+        page[0].alias("page_id"), "payload_bytes", "payload_digest", "record_type", page[1].alias("refers_to"))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that fit each benchmark item best by their words."""
+    return lexical.best_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
