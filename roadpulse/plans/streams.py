@@ -7,6 +7,8 @@ a table. Production runs use the same jobs with a 60-second trigger.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from roadpulse import session
@@ -14,6 +16,7 @@ from roadpulse.operators import alerts, incidents
 from roadpulse.schemas import ENRICHED_COLUMNS, HUB_READINGS
 from roadpulse.sources.tables import read_table
 from roadpulse.streaming import jobs, slowdown
+from roadpulse.streaming.reports import ReportTables, start_reports
 from roadpulse.streaming.tables import KeyedTable, read_parquet_or_empty
 
 
@@ -23,11 +26,11 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def enrich_landing(spark: SparkSession, root: str, out: str) -> jobs.EnrichmentTables:
+def enrich_landing(spark: SparkSession, root: str, out: str, max_files: int | None = None) -> jobs.EnrichmentTables:
     """Run the enrichment stream over the landing folder ``root``."""
     session.prepare(spark)
     points, tables = read_table(spark, root, "road_points"), jobs.EnrichmentTables(out)
-    _run(jobs.start_enrichment(spark, root, points, out, available_now=True))
+    _run(jobs.start_enrichment(spark, root, points, out, available_now=True, max_files=max_files))
     jobs.settle(spark, tables, points)
     return tables
 
@@ -125,3 +128,24 @@ def stream_incident_state(spark: SparkSession, root: str) -> DataFrame:
     table = jobs.incident_table(f"{out}/incidents")
     _run(jobs.start_incident_state(spark, root, table, f"{out}/incidents_checkpoint", available_now=True))
     return table.read(spark)
+
+
+def refresh_report_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Stored readings and rejects and the report tables kept current from
+    them: the rows of each, and the readings they stand for."""
+    out = session.run_folder(spark, "refresh_report_tables")
+    store, reports = enrich_landing(spark, root, out), ReportTables(spark, out)
+    _run(start_reports(spark, store, reports, available_now=True))
+    published = {"enrich_responses": store.readings, "response_rejects": store.rejects, "windowed_speed": reports.windowed_speed,
+                 "hourly_profile": reports.hourly_profile, "heatmap": reports.heatmap,
+                 "congestion_alerts": reports.congestion_alerts, "accident_alerts": reports.accident_alerts}
+    totals = [t.read(spark).agg(F.count(F.lit(1)).alias("row_count"),
+                                (F.coalesce(F.sum("n"), F.lit(0)) if "n" in t.schema.fieldNames() else F.count(F.lit(1))).alias("records"))
+              .select(F.lit(name).alias("table_name"), "*") for name, t in published.items()]
+    return reduce(DataFrame.union, totals)
+
+
+def stream_batch_metrics(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    """What each batch of the enrichment stream read, wrote and held back."""
+    out = session.run_folder(spark, "stream_batch_metrics")
+    return enrich_landing(spark, root, out, max_files).metrics.read(spark)

@@ -119,6 +119,12 @@ PENDING = _s(
 
 CYCLES = _s(("collector_id", StringType()), ("cycle_seq", LongType()), ("_cycle_ts", TimestampType()))
 
+# What each batch of the enrichment stream read, wrote and held back.
+BATCH_METRICS = _s(
+    ("batch_id", LongType()), ("input_rows", LongType()), ("readings", LongType()), ("rejects", LongType()),
+    ("held_rows", LongType()), ("max_delay_s", DoubleType()), ("duration_ms", LongType()),
+)
+
 HUB_READINGS = _s(
     ("sequence_number", LongType()), ("location_id", LongType()), ("reading_ts", TimestampType()),
     ("location_name", StringType()), ("coordinates", StringType()), ("speed", LongType()),

@@ -16,6 +16,8 @@ the heatmap in update mode, and per-road sudden-slowdown state.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
@@ -24,7 +26,7 @@ from roadpulse.operators import hub as hubops
 from roadpulse.operators import incidents, windows
 from roadpulse.operators import responses as resp
 from roadpulse.operators.dims import is_small
-from roadpulse.schemas import (CYCLES, HUB_READINGS, HUB_REJECTS, INCIDENT_STATE, PENDING, READINGS_TABLE,
+from roadpulse.schemas import (BATCH_METRICS, CYCLES, HUB_READINGS, HUB_REJECTS, INCIDENT_STATE, PENDING, READINGS_TABLE,
                                REJECTS_TABLE)
 from roadpulse.sources.tables import stream_table
 from roadpulse.streaming.tables import BatchFolders, KeyedTable
@@ -43,32 +45,53 @@ def _trigger(writer, available_now: bool, every: str = TRIGGER):
 
 class SeenIds(BatchFolders):
     """Ids already taken in, with their arrival times. A batch looks only into
-    the files whose arrival times overlap its own."""
+    the dates on which its own rows arrived."""
 
     def __init__(self, path: str, key: str, arrival: str):
-        super().__init__(path, StructType([StructField(key, LongType()), StructField(arrival, TimestampType())]))
+        super().__init__(path, StructType([StructField(key, LongType()), StructField(arrival, TimestampType())]), arrival)
         self.key, self.arrival = key, arrival
 
-    def new_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        first, last = batch.agg(F.min(self.arrival), F.max(self.arrival)).first()
-        known = self.read_before(batch.sparkSession, batch_id).where(F.col(self.arrival).between(first, last))
+    def arrivals(self, batch: DataFrame) -> tuple[list, int]:
+        """The dates on which the batch's rows arrived, and how many there are."""
+        return tuple(batch.agg(F.collect_set(F.to_date(self.arrival)), F.count(F.lit(1))).first())
+
+    def new_rows(self, batch: DataFrame, batch_id: int, dates: list) -> DataFrame:
+        """The batch's rows that no earlier batch had."""
+        known = self._rows(batch.sparkSession, dates).where(F.col("batch") < batch_id)
         return batch.dropDuplicates([self.key]).join(known.select(self.key), self.key, "left_anti").select(*batch.columns)
 
 
 class EnrichmentTables:
+    """What the enrichment stream writes. Each message is in ``readings`` or
+    ``rejects`` once; a batch that is run again leaves their files as they are,
+    so streams that follow them see no row twice."""
+
     def __init__(self, out: str):
-        self.readings = KeyedTable(f"{out}/readings", READINGS_TABLE, ["msg_id"])
-        self.rejects = KeyedTable(f"{out}/rejects", REJECTS_TABLE, ["msg_id"])
+        self.readings = BatchFolders(f"{out}/readings", READINGS_TABLE, "poll_ts")
+        self.rejects = BatchFolders(f"{out}/rejects", REJECTS_TABLE)
         self.pending = BatchFolders(f"{out}/pending", PENDING)
         self.cycles = BatchFolders(f"{out}/cycles", CYCLES)
         self.seen = SeenIds(f"{out}/seen", "msg_id", "landed_ts")
+        self.metrics = BatchFolders(f"{out}/metrics", BATCH_METRICS)
         self.checkpoint = f"{out}/checkpoint"
 
-
-def _latest_pending(spark: SparkSession, pending: BatchFolders, batch_id: int) -> DataFrame:
-    rows = pending.read(spark, with_batch=True).where(F.col("batch") < batch_id)
-    last = rows.agg(F.max("batch").alias("_last"))
-    return rows.join(last, rows["batch"] == last["_last"], "inner").select(*PENDING.fieldNames())
+    def still_pending(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """What the batch before this one left waiting."""
+        return self.pending.read_batch(spark, max((b for b in self.pending.batches(spark) if b < batch_id), default=None))
+
+    def write_results(self, spark: SparkSession, classified: DataFrame, batch_id: int, **known: int) -> None:
+        """Append a batch's readings and rejects, and what the batch did."""
+        is_reading = F.col("reason").isNull()
+        for table, rows in ((self.readings, classified.where(is_reading)), (self.rejects, classified.where(~is_reading))):
+            if not table.written(spark, batch_id):
+                table.write(rows, batch_id)
+        delay = (F.unix_micros("landed_ts") - F.unix_micros("poll_ts")) / 1_000_000
+        started = known.pop("started_ms")
+        counts = classified.agg(F.count(F.when(is_reading, 1)).alias("readings"), F.count(F.when(~is_reading, 1)).alias("rejects"),
+                                F.max(F.when(is_reading, delay)).alias("max_delay_s"))
+        self.metrics.write(counts.select(
+            F.lit(batch_id).alias("batch_id"), "*", *[F.lit(v).cast("long").alias(k) for k, v in known.items()],
+            F.greatest(F.unix_millis(F.current_timestamp()) - started, F.lit(0)).alias("duration_ms")).coalesce(1), batch_id)
 
 
 def enrichment_batch(spark: SparkSession, tables: EnrichmentTables, dimension: DataFrame,
@@ -77,24 +100,25 @@ def enrichment_batch(spark: SparkSession, tables: EnrichmentTables, dimension: D
     told, it checks for each batch whether the registry is small enough to broadcast."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        # pending rows can only resolve when new cycle times arrive with new rows
-        if batch.isEmpty():
+        started = int(time.time() * 1000)
+        dates, landed = tables.seen.arrivals(batch)
+        if not landed:  # pending rows can only resolve when new cycle times arrive with new rows
             return
-        rows = tables.seen.new_rows(batch, batch_id).persist()
+        rows = tables.seen.new_rows(batch, batch_id, dates).persist()
         small = is_small(dimension) if broadcast_dimension is None else broadcast_dimension
-        pending = _latest_pending(spark, tables.pending, batch_id)
         batch_cycles = resp.cycle_times(rows)
+        candidates = rows.unionByName(tables.still_pending(spark, batch_id))
+        named = candidates.where("poll_ts is null").select("collector_id", "cycle_seq").distinct()
         known = (tables.cycles.read_before(spark, batch_id).unionByName(batch_cycles)
+                 .join(named, ["collector_id", "cycle_seq"], "left_semi")
                  .groupBy("collector_id", "cycle_seq").agg(F.min("_cycle_ts").alias("_cycle_ts")))
-        candidates = rows.unionByName(pending)
         stamped = resp.stamp_from(candidates, known).persist()
-        out = resp.finish(stamped.where(~F.col("stamped_late")), dimension, seed, small).persist()
-        tables.readings.write(out.where(F.col("reason").isNull()), batch_id)
-        tables.rejects.write(out.where(F.col("reason").isNotNull()), batch_id)
-        tables.pending.write(stamped.where(F.col("stamped_late")).withColumn("poll_ts", F.lit(None).cast("timestamp")),
-                             batch_id)
+        waiting = stamped.where("stamped_late").withColumn("poll_ts", F.lit(None).cast("timestamp"))
+        tables.pending.write(waiting, batch_id)
         tables.cycles.write(batch_cycles, batch_id)
         tables.seen.write(rows, batch_id)
+        out = resp.finish(stamped.where(~F.col("stamped_late")), dimension, seed, small).persist()
+        tables.write_results(spark, out, batch_id, input_rows=landed, held_rows=waiting.count(), started_ms=started)
         out.unpersist()
         stamped.unpersist()
         rows.unpersist()
@@ -105,11 +129,11 @@ def enrichment_batch(spark: SparkSession, tables: EnrichmentTables, dimension: D
 def settle(spark: SparkSession, tables: EnrichmentTables, road_points: DataFrame,
            seed: int | None = resp.noise.DEFAULT_SEED) -> None:
     """Release the rows whose cycle never got a time. For the end of an input."""
+    started = int(time.time() * 1000)
     dimension = resp.road_dimension(road_points)
-    stamped = resp.stamp_from(_latest_pending(spark, tables.pending, END_OF_INPUT), tables.cycles.read(spark).limit(0))
+    stamped = resp.stamp_from(tables.still_pending(spark, END_OF_INPUT), tables.cycles.read(spark).limit(0))
     out = resp.finish(stamped, dimension, seed, is_small(dimension)).persist()
-    tables.readings.write(out.where(F.col("reason").isNull()), END_OF_INPUT)
-    tables.rejects.write(out.where(F.col("reason").isNotNull()), END_OF_INPUT)
+    tables.write_results(spark, out, END_OF_INPUT, input_rows=0, held_rows=0, started_ms=started)
     out.unpersist()
 
 
@@ -192,9 +216,10 @@ def start_hub_consumer(spark: SparkSession, landing: str, out: str, available_no
     source = stream_table(spark, landing, "hub_messages")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        dates, landed = tables.seen.arrivals(batch)
+        if not landed:
             return
-        decoded = hubops.decode(tables.seen.new_rows(batch, batch_id), deduplicate=False).persist()
+        decoded = hubops.decode(tables.seen.new_rows(batch, batch_id, dates), deduplicate=False).persist()
         tables.readings.write(hubops.hub_readings(decoded), batch_id)
         tables.rejects.write(hubops.hub_rejects(decoded), batch_id)
         tables.seen.write(decoded, batch_id)
