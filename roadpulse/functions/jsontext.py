@@ -46,6 +46,16 @@ def parse_checked(text: Column, schema: StructType) -> tuple[Column, Column]:
     return parsed, ok
 
 
+def nothing_after_object(text: Column) -> Column:
+    """Whether only white space follows the JSON object that a text begins with.
+
+    With one more pair behind it inside an object, anything else would break
+    that object, close it early or add a third pair. Text made to look like the
+    added pair cannot also stand in an array.
+    """
+    keys = F.json_object_keys(F.concat(F.lit('{"first":'), text, F.lit(',"_behind":0}')))
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce((keys == F.array(F.lit("first"), F.lit("_behind"))) & (~text.contains("_behind") | in_array), F.lit(False))
 
 
 def finite_or_null(x: Column) -> Column:

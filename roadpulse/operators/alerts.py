@@ -12,6 +12,7 @@ from roadpulse.operators.dims import join_dimension
 from roadpulse.operators.sequence import time_bucket, with_previous
 
 WINDOW_MICROS = 5 * 60 * 1_000_000
+CONFIRM_BEFORE, CONFIRM_AFTER = "INTERVAL 6 HOURS", "INTERVAL 30 MINUTES"
 MATCH_LEAD_US = 30 * 60 * 1_000_000  # an incident may be logged up to 30 minutes after it began
 
 
@@ -36,6 +37,29 @@ def accident_alerts(readings: DataFrame, min_drop: int = 30, ratio: float = 0.5,
             .select("msg_id", "location_id", "poll_ts", "speed", "prev_poll_ts", "prev_speed", drop.alias("drop")))
 
 
+def confirm_alerts(slowdowns: DataFrame, log: DataFrame) -> DataFrame:
+    """Slowdown alerts and the incident that explains each, if one is logged.
+
+    An incident counts by its log rows from 6 hours before to 30 minutes after
+    the alert, unless one of those from before the alert has cleared it; the one
+    whose first such row is latest wins. Both sides meet by road and hour.
+    """
+    rows = log.dropDuplicates(["incident_id", "revision"]).select(
+        "incident_id", "location_id", "logged_ts", (F.lower(F.trim("status")) == "cleared").alias("cleared"),
+        F.date_trunc("hour", "logged_ts").alias("_hour"))
+    first, last = F.col("poll_ts") - F.expr(CONFIRM_BEFORE), F.col("poll_ts") + F.expr(CONFIRM_AFTER)
+    hours = F.sequence(F.date_trunc("hour", first), F.date_trunc("hour", last), F.expr("INTERVAL 1 HOUR"))
+    met = (slowdowns.select("msg_id", "location_id", "poll_ts", F.explode(hours).alias("_hour"))
+           .join(rows, ["location_id", "_hour"]).where(F.col("logged_ts").between(first, last)))
+    explaining = (met.groupBy("msg_id", "incident_id")
+                  .agg(F.min("logged_ts").alias("first_logged_ts"),
+                       F.max(F.col("cleared") & (F.col("logged_ts") < F.col("poll_ts"))).alias("over")).where("not over"))
+    best = F.max_by(F.struct("incident_id", "first_logged_ts"), F.struct("first_logged_ts", -F.col("incident_id")))
+    chosen = explaining.groupBy("msg_id").agg(best.alias("_i")).select("msg_id", "_i.*")
+    return (slowdowns.select("msg_id", "location_id", "poll_ts", "speed", "prev_poll_ts").join(chosen, "msg_id", "left")
+            .withColumn("confirmed", F.col("incident_id").isNotNull()))
+
+
 def congestion_episodes(alerts: DataFrame) -> DataFrame:
     """Runs of alert windows of one road, each starting 5 minutes after the
     previous. Alert windows are at most one per road and 5 minutes, so a

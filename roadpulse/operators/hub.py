@@ -34,10 +34,8 @@ def decode(messages: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Messages with decoded fields and ``reason`` (null for a reading)."""
     rows = dedupe_by(messages, "sequence_number") if deduplicate else messages
     p, ok = jsontext.parse_checked(F.col("payload"), PAYLOAD)
-    # inside brackets, text after the object breaks the array or adds an element
-    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col("payload"), F.lit("]"))) == 1, F.lit(False))
     out = (rows.withColumn("_p", p)
-           .withColumn("_ok", ok & alone)
+           .withColumn("_ok", ok & jsontext.nothing_after_object(F.col("payload")))
            .withColumn("_ts_text", F.col("_p.timestamp"))
            .withColumn("reading_ts", reading_time(F.col("_ts_text"))))
     bad = (F.col("reading_ts").isNull() | F.col("_p.location_id").isNull()

@@ -31,6 +31,15 @@ def current_state(log: DataFrame) -> DataFrame:
                     "_r.severity", "_r.note"))
 
 
+def assumed_spans(log: DataFrame, most_hours: int = 6) -> DataFrame:
+    """``location_id, reported_ts, end_ts`` of every incident that lasted: until
+    it was cleared, else until its last revision, and ``most_hours`` at most."""
+    last = distinct_revisions(log).groupBy("incident_id").agg(F.max("logged_ts").alias("last_ts"))
+    end = F.least(F.coalesce("cleared_ts", "last_ts"), F.col("reported_ts") + F.expr(f"INTERVAL {most_hours} HOURS"))
+    return (timeline(log).join(last, "incident_id").select("location_id", "reported_ts", end.alias("end_ts"))
+            .where("end_ts > reported_ts"))
+
+
 def timeline(log: DataFrame) -> DataFrame:
     """Per incident: road, kind, reported and cleared time, duration, worst severity."""
     rows = distinct_revisions(log)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from roadpulse import session
-from roadpulse.operators import (alerts, history, hub, incidents, legacy, models, network, quality, registry,
+from roadpulse.operators import (alerts, forecast, history, hub, incidents, legacy, models, network, quality, registry,
                                  reports, windows)
 from roadpulse.operators import responses as resp
 from roadpulse.plans.common import classified, readings, tables
@@ -239,10 +239,6 @@ def hub_lag_report(spark: SparkSession, root: str) -> DataFrame:
     return hub.lateness(consume_hub_table(spark, root))
 
 
-def publish_hub_messages(spark: SparkSession, root: str) -> DataFrame:
-    return hub.to_messages(readings(spark, root))
-
-
 def ingest_legacy_csv(spark: SparkSession, root: str) -> DataFrame:
     return legacy.legacy_readings(legacy.classify_lines(tables(spark, root).legacy_csv_lines))
 
@@ -264,11 +260,21 @@ def incident_risk_model(spark: SparkSession, root: str) -> DataFrame:
     run folder."""
     folder = session.run_folder(spark, "incident_risk_model")
     scored, auc = models.incident_risk(windows.speed_windows(readings(spark, root)),
-                                       incident_timeline(spark, root), model_path=f"{folder}/model")
+                                       incidents.assumed_spans(tables(spark, root).incident_log), model_path=f"{folder}/model")
     spark.createDataFrame([(float(auc),)], "test_roc_auc double").write.mode("overwrite").json(f"{folder}/metrics")
     return scored
 
 
+def speed_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Every road's speed 30 minutes after each window, by a model trained on
+    the earlier 70% of windows; the model and its test errors are saved in the
+    run folder."""
+    folder = session.run_folder(spark, "speed_forecast")
+    rows, errors = forecast.forecast_speeds(windows.speed_windows(readings(spark, root)).checkpoint(), f"{folder}/model")
+    spark.createDataFrame([tuple(errors.values())], "model_rmse double, baseline_rmse double").write.json(f"{folder}/metrics")
+    return rows
+
+
 def road_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
     r = readings(spark, root).where(F.col("free_flow_speed").isNotNull())
     hourly = (r.groupBy("location_id", F.hour("poll_ts").alias("hour"))

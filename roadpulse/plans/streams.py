@@ -82,27 +82,19 @@ def road_status_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_accident_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Sudden slowdowns from per-road streaming state, plus the readings still
-    buffered when the input ended."""
+    """Sudden slowdowns of readings that landed in time, kept current by the stream."""
     out = session.run_folder(spark, "stream_accident_alerts")
-    tables = enrich_landing(spark, root, out)
-    stream = slowdown.slowdown_stream(tables.readings.stream(spark))
-    q = jobs.start_append(stream, f"{out}/alerts", f"{out}/alerts_checkpoint", available_now=True)
-    _run(q)
-    emitted = read_parquet_or_empty(spark, f"{out}/alerts", stream.schema)
-    wm = final_watermark_us(q)
-    tail = slowdown.drain(tables.readings.read(spark), wm)
-    return emitted.unionByName(tail.join(emitted.select("msg_id"), "msg_id", "left_anti"))
+    tables, table = enrich_landing(spark, root, out), slowdown.alert_table(spark, f"{out}/alerts")
+    _run(slowdown.start_alerts(spark, tables, table, f"{out}/alerts_checkpoint", available_now=True))
+    return table.read(spark)
 
 
-def final_watermark_us(query) -> int | None:
-    progress = query.lastProgress or {}
-    wm = (progress.get("eventTime") or {}).get("watermark")
-    if not wm:
-        return None
-    from datetime import datetime, timezone
-    dt = datetime.strptime(wm.replace("Z", "+0000"), "%Y-%m-%dT%H:%M:%S.%f%z")
-    return int(dt.astimezone(timezone.utc).timestamp() * 1_000_000)
+def stream_alert_confirmation(spark: SparkSession, root: str) -> DataFrame:
+    """Sudden slowdowns and the logged incident that explains each, if any."""
+    out = session.run_folder(spark, "stream_alert_confirmation")
+    store, tables = enrich_landing(spark, root, out), slowdown.ConfirmationTables(spark, out)
+    _run(slowdown.start_confirmation(spark, root, store, tables, available_now=True))
+    return tables.confirmed.read(spark)
 
 
 def consume_hub_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -146,6 +138,7 @@ def refresh_report_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_batch_metrics(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    """What each batch of the enrichment stream read, wrote and held back."""
+    """What each batch of the enrichment stream read, wrote and held back, with
+    at most ``max_files`` landed files in a batch."""
     out = session.run_folder(spark, "stream_batch_metrics")
     return enrich_landing(spark, root, out, max_files).metrics.read(spark)

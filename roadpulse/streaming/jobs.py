@@ -28,7 +28,7 @@ from roadpulse.operators import responses as resp
 from roadpulse.operators.dims import is_small
 from roadpulse.schemas import (BATCH_METRICS, CYCLES, HUB_READINGS, HUB_REJECTS, INCIDENT_STATE, PENDING, READINGS_TABLE,
                                REJECTS_TABLE)
-from roadpulse.sources.tables import stream_table
+from roadpulse.sources.tables import stream_json_lines, stream_table
 from roadpulse.streaming.tables import BatchFolders, KeyedTable
 
 TRIGGER = "60 seconds"
@@ -139,12 +139,13 @@ def settle(spark: SparkSession, tables: EnrichmentTables, road_points: DataFrame
 
 def start_enrichment(spark: SparkSession, landing: str, road_points: DataFrame, out: str,
                      available_now: bool = False, max_files: int | None = None,
-                     every: str = TRIGGER) -> StreamingQuery:
-    """Start the landing-zone enrichment stream writing under ``out``."""
+                     every: str = TRIGGER, json_lines: bool = False) -> StreamingQuery:
+    """Start the landing-zone enrichment stream writing under ``out``. With
+    ``json_lines``, ``landing`` is a folder of responses as JSON lines."""
     tables = EnrichmentTables(out)
     dimension = resp.road_dimension(road_points)
     # the body is parsed and dropped in the scan tasks, so batches carry narrow rows only
-    source = resp.narrow(stream_table(spark, landing, "flow_responses", max_files))
+    source = resp.narrow((stream_json_lines if json_lines else stream_table)(spark, landing, "flow_responses", max_files))
     writer = (source.writeStream.foreachBatch(enrichment_batch(spark, tables, dimension))
               .option("checkpointLocation", tables.checkpoint))
     return _trigger(writer, available_now, every).start()

@@ -22,13 +22,9 @@ from pyspark.sql.types import StructType
 from roadpulse.operators import alerts, windows
 from roadpulse.schemas import READINGS_TABLE
 from roadpulse.streaming.jobs import TRIGGER, EnrichmentTables, _trigger
+from roadpulse.streaming.slowdown import alert_table, dates_around, refresh_alerts, replace_rows
 from roadpulse.streaming.tables import KeyedTable
 
-#: An alert depends on readings of the 5 minutes before it, so on those of its
-#: own slot and of the slot before.
-SLOT = "10 minutes"
-MAX_GAP = "INTERVAL 5 MINUTES"
-
 
 def start_of(size: str, time: Column | str = "poll_ts") -> Column:
     return F.window(time, size).getField("start")
@@ -64,26 +60,15 @@ class ReportTables:
         self.hourly_profile = table("hourly_profile", profile_of(hourly_sums(readings)), ["location_id", "hour"])
         self.congestion_alerts = table("congestion_alerts", alerts.congestion_alerts(speeds), ["location_id", "window_start"],
                                        "window_start")
-        self.accident_alerts = table("accident_alerts", alerts.accident_alerts(readings), ["msg_id"], "poll_ts")
+        self.accident_alerts = alert_table(spark, f"{out}/accident_alerts")
         self.checkpoint = f"{out}/reports_checkpoint"
 
 
-def _replace(spark: SparkSession, table: KeyedTable, fresh: DataFrame, stale: Callable[[DataFrame], DataFrame],
-             dates: list, batch_id: int) -> None:
-    """Write the rows computed again; those that ``stale`` finds in the table
-    and that were not found again are withdrawn."""
-    table.write(fresh, batch_id)
-    known = table.read(spark, with_batch=True, dates=dates).where(F.col("batch") < batch_id)
-    table.withdraw(stale(known).join(table.read_batch(spark, batch_id), table.keys, "left_anti").select(*table.keys), batch_id)
-
-
 def report_batch(spark: SparkSession, store: EnrichmentTables, reports: ReportTables) -> Callable[[DataFrame, int], None]:
     """The function run on each batch of newly stored readings."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        # an alert just after midnight depends on readings before it, and the other way round
-        around = F.array(*[F.to_date(F.col("poll_ts") + F.expr(f"INTERVAL {m} MINUTES")) for m in (-20, 0, 20)])
-        dates = [r[0] for r in batch.select(F.explode(around)).distinct().collect()]
+        dates = dates_around(batch, "poll_ts", "-20 MINUTES", "20 MINUTES")
         if not dates:
             return
         new = batch.select("location_id", "poll_ts", "lat", "lon").persist()
@@ -95,8 +80,8 @@ def report_batch(spark: SparkSession, store: EnrichmentTables, reports: ReportTa
         spans = changed(windows.WINDOW, "window_start", "location_id").persist()
         in_spans = readings.withColumn("window_start", start_of(windows.WINDOW)).join(spans, ["location_id", "window_start"], "left_semi")
         reports.windowed_speed.write(windows.speed_windows(in_spans), batch_id)
-        _replace(spark, reports.congestion_alerts, alerts.congestion_alerts(reports.windowed_speed.read_batch(spark, batch_id)),
-                 lambda known: known.join(spans, ["location_id", "window_start"], "left_semi"), dates, batch_id)
+        replace_rows(spark, reports.congestion_alerts, alerts.congestion_alerts(reports.windowed_speed.read_batch(spark, batch_id)),
+                     lambda known: known.join(spans, ["location_id", "window_start"], "left_semi"), dates, batch_id)
 
         cell = {"cell_lat": windows.grid_cell(F.col("lat")), "cell_lon": windows.grid_cell(F.col("lon"))}
         cells = changed(windows.WINDOW, "window_start", *[c.alias(k) for k, c in cell.items()])
@@ -111,17 +96,8 @@ def report_batch(spark: SparkSession, store: EnrichmentTables, reports: ReportTa
         sums = reports.hourly_sums.read(spark).withColumn("hour", F.hour("hour_start")).join(of_day, ["location_id", "hour"], "left_semi")
         reports.hourly_profile.write(profile_of(sums), batch_id)
 
-        # a new reading decides on its own alert and on that of the next reading within MAX_GAP
-        slots = new.select("location_id", F.explode(F.array("poll_ts", F.col("poll_ts") + F.expr(MAX_GAP))).alias("poll_ts")).select(
-            "location_id", start_of(SLOT).alias("slot")).distinct().persist()
-        needed = slots.select("location_id", F.explode(F.array("slot", F.col("slot") - F.expr(f"INTERVAL {SLOT}"))).alias("slot")).distinct()
-
-        def in_slots(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-            return rows.withColumn("slot", start_of(SLOT)).join(chosen, ["location_id", "slot"], "left_semi")
-
-        _replace(spark, reports.accident_alerts, in_slots(alerts.accident_alerts(in_slots(readings, needed)), slots),
-                 lambda known: in_slots(known, slots), dates, batch_id)
-        for held in (new, spans, hours, slots):
+        refresh_alerts(spark, reports.accident_alerts, readings, new, dates, batch_id)
+        for held in (new, spans, hours):
             held.unpersist()
 
     return run

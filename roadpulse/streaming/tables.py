@@ -74,7 +74,7 @@ class BatchFolders:
         """The rows of one batch; none if there is no such batch."""
         if batch_id is None or not self.written(spark, batch_id):
             return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(f"{self.path}/{BATCH_COL}={batch_id}")
+        return spark.read.schema(self.schema).parquet(f"{self.path}/{BATCH_COL}={batch_id}").select(*self.schema.fieldNames())
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The folders as a file stream: new batches become new input."""

@@ -2,10 +2,11 @@
 with stops and restarts from the checkpoint between files."""
 
 import os
+from datetime import timedelta
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from conftest import data_dir, rows_of
 from roadpulse.operators import alerts, incidents, windows
 from roadpulse.operators import responses as resp
 from roadpulse.sources.tables import read_table
@@ -74,7 +75,7 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     assert sorted(map(tuple, tables.readings.read(spark).collect())) == first
 
 
-def test_window_and_slowdown_streams_follow_lateness_rules(spark, scratch):
+def test_window_stream_follows_lateness_rule(spark, scratch):
     root = data_dir("sf0.001")
     tables, fr, points = enrich_in_steps(spark, scratch, root)
     readings = tables.readings.read(spark)
@@ -87,17 +88,33 @@ def test_window_and_slowdown_streams_follow_lateness_rules(spark, scratch):
     want = (windows.speed_windows(jobs.counted(readings))
             .where(F.col("window_end") <= F.lit(last) - F.expr("INTERVAL 10 MINUTES")))
     assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
-    # slowdowns: emitted plus drained equals the batch rule over used readings
-    s = slowdown.slowdown_stream(tables.readings.stream(spark))
-    q = jobs.start_append(s, f"{scratch}/a", f"{scratch}/a_ck", available_now=True)
-    q.awaitTermination()
-    emitted = read_parquet_or_empty(spark, f"{scratch}/a", s.schema)
-    from roadpulse.plans.streams import final_watermark_us
-    tail = slowdown.drain(readings, final_watermark_us(q))
-    got_a = emitted.unionByName(tail.join(emitted.select("msg_id"), "msg_id", "left_anti"))
-    want_a = alerts.accident_alerts(slowdown.used(readings))
-    assert sorted(map(tuple, got_a.select(*want_a.columns).collect())) == sorted(map(tuple, want_a.collect()))
-    assert emitted.count() == emitted.select("msg_id").distinct().count()
+
+
+def test_slowdowns_and_their_incidents_whichever_comes_first(spark, scratch):
+    root = data_dir("odd")
+    fr, points, log = (read_table(spark, root, t) for t in ("flow_responses", "road_points", "incident_log"))
+    paths = {name: land(spark, rows, f"{scratch}/{name}", name, order) for name, rows, order in
+             (("flow_responses", fr, "landed_ts"), ("incident_log", log, "logged_ts"))}
+    store, tables = jobs.EnrichmentTables(f"{scratch}/silver"), slowdown.ConfirmationTables(spark, f"{scratch}/gold")
+    for responses, entries in ((1, 4), (4, 4)):  # the log runs ahead, then the responses follow after a restart
+        release(paths["flow_responses"], responses)
+        release(paths["incident_log"], entries)
+        jobs.start_enrichment(spark, f"{scratch}/flow_responses", points, f"{scratch}/silver", available_now=True).awaitTermination()
+        slowdown.start_confirmation(spark, f"{scratch}/incident_log", store, tables, available_now=True).awaitTermination()
+    readings = slowdown.used(resp.readings_with_landing(resp.classify(fr, points))).cache()
+    want = alerts.accident_alerts(readings).cache()
+    assert rows_of(tables.alerts.read(spark), want.columns) == rows_of(want)
+    rows = {(r.incident_id, r.revision): r for r in log.collect()}.values()
+    for r in tables.confirmed.read(spark).collect():
+        near = {}
+        for e in rows:
+            if e.location_id == r.location_id and timedelta(hours=-6) <= e.logged_ts - r.poll_ts <= timedelta(minutes=30):
+                near.setdefault(e.incident_id, []).append(e)
+        explaining = [(min(e.logged_ts for e in es), -i) for i, es in near.items()
+                      if not any(e.status.strip().lower() == "cleared" and e.logged_ts < r.poll_ts for e in es)]
+        first, incident = max(explaining, default=(None, None))
+        assert (r.first_logged_ts, r.incident_id, r.confirmed) == (first, None if incident is None else -incident, bool(explaining))
+    assert tables.confirmed.read(spark).count() == want.count()
 
 
 def test_incident_state_stream(spark, scratch):

@@ -93,6 +93,10 @@ PAYLOADS = [
     ('{"timestamp":"2026-03-03 12:09:18","location_id":7,"speed":"84","vehicle_count":23}', "bad_field"),
     ('{"timestamp":"2026-03-03 12:09:18","location_id":7,"speed":84}', "bad_field"),
     ('{"timestamp":"2026-03-03 12:09:18","location_id":7,"sp', "malformed_json"),
+    # text after the object, some of it made to look like its end
+    *[('{"timestamp":"2026-03-03 12:09:18","location_id":7,"speed":84,"vehicle_count":23}' + tail, reason) for tail, reason in [
+        (" \n", None), ("]", "malformed_json"), ("] and more", "malformed_json"), ("}", "malformed_json"), (" {}", "malformed_json"),
+        (',"_behind":0} more', "malformed_json"), (',"_behind":0', "malformed_json"), ("x", "malformed_json")]],
 ]
 
 
