@@ -14,7 +14,7 @@ and lengths beside it. Spark writes it, so any storage works and a task that
 runs twice leaves one copy.
 
 The tokenizer must lower-case and never merge across white space, as word-level
-BPE does; each different word of a slice of texts is then tokenised once.
+BPE does; each different word is then tokenised once and its ids are kept.
 
 Defined cases: a null or empty text is its end id alone; rows with equal
 ``doc_id`` follow each other; an empty table gives an empty corpus.
@@ -25,6 +25,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,8 @@ END_ID = 1
 SHARD_TOKENS = 1 << 22
 #: Different words that the tokenizer takes in one call.
 WORDS_A_CALL = 2000
+#: Words whose ids a process keeps.
+MOST_KNOWN = 1 << 20
 STEP = 512  # bits between two stored counts
 #: ASCII bytes: 1 for letters, 2 for punctuation other than the apostrophe.
 _KIND = np.array([1 if chr(c).isalpha() else 2 if 32 < c < 127 and not chr(c).isalnum() and c != 39 else 0
@@ -154,26 +157,62 @@ def encode_words(tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
             np.bincount(np.concatenate(of), minlength=len(words)) if of else np.zeros(0, np.int64))
 
 
-def encode_texts(tokenizer, plain, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, ids, ids per row) for slices of texts, end ids included.
-    ``plain`` is the tokenizer's bare model, which is all that words of
-    lower-case ASCII letters need."""
+class KnownWords:
+    """A tokenizer and the ids of the words it has met, so that a process
+    tokenises a word once for all the texts it gets. Past ``MOST_KNOWN`` words
+    it starts anew."""
+
+    def __init__(self, tokenizer_file: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        # the bare model is all that words of lower-case ASCII letters need
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.depth = max(self.tokenizer.get_vocab_size() - 1, END_ID).bit_length()
+        self.forget()
+
+    def forget(self) -> None:
+        self.hashes, self.begins, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.array([END_ID], np.uint32)
+
+    def learn(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Tokenise those of some different words, given in order of their
+        hashes, that are not known yet."""
+        if len(self.hashes) + len(hashes) > MOST_KNOWN:
+            self.forget()
+        new = np.flatnonzero(~np.isin(hashes, self.hashes, assume_unique=True))
+        odd = np.concatenate([[0], np.cumsum(_KIND[data] != 1)])
+        bare = odd[ends[new]] == odd[starts[new]]
+        for tokenizer, chosen in ((self.plain, new[bare]), (self.tokenizer, new[~bare])):
+            words = [w.decode("utf-8", "replace") for w in take_words(data, starts[chosen], ends[chosen]).to_pylist()]
+            ids, sizes = encode_words(tokenizer, words)
+            at = np.searchsorted(self.hashes, hashes[chosen])
+            self.begins = np.insert(self.begins, at, len(self.ids) + np.cumsum(sizes) - sizes)
+            self.sizes = np.insert(self.sizes, at, sizes)
+            self.hashes = np.insert(self.hashes, at, hashes[chosen])
+            self.ids = np.concatenate([self.ids, ids])
+
+
+@lru_cache(1)
+def known_words(tokenizer_file: str) -> KnownWords:
+    """What this process knows of the tokenizer that it works with."""
+    return KnownWords(tokenizer_file)
+
+
+def encode_texts(known: KnownWords, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, ids, ids per row) for slices of texts, end ids included."""
     for row, data, offsets in slices(texts, 8 << 20):
         data = _FOLD[data]
         starts, ends, firsts = word_pieces(data, offsets)
-        _, example, which = np.unique(word_hashes(data, starts, ends, fold=False), return_index=True, return_inverse=True)
-        odd = np.concatenate([[0], np.cumsum(_KIND[data] != 1)])
-        bare = odd[ends[example]] == odd[starts[example]]
-        order = np.argsort(~bare, kind="stable")
-        which = np.argsort(order)[which]
-        words = [w.decode("utf-8", "replace") for w in take_words(data, starts[example[order]], ends[example[order]]).to_pylist()]
-        (flat, sizes), (more, rest) = (encode_words(t, w) for t, w in ((plain, words[:bare.sum()]), (tokenizer, words[bare.sum():])))
-        flat, sizes = np.concatenate([flat, more, [END_ID]]).astype(np.uint32), np.concatenate([sizes, rest, [1]])
-        begins = np.cumsum(sizes) - sizes
-        which = np.insert(which, firsts[1:], len(words))
+        hashes, example, which = np.unique(word_hashes(data, starts, ends, fold=False), return_index=True, return_inverse=True)
+        known.learn(hashes, data, starts[example], ends[example])
+        at = np.searchsorted(known.hashes, hashes)
+        # the end id stands first among the known ids
+        begins, sizes = np.append(known.begins[at], 0), np.append(known.sizes[at], 1)
+        which = np.insert(which, firsts[1:], len(hashes))
         lengths = sizes[which]
         stops = np.cumsum(lengths)
-        ids = flat[np.repeat(begins[which] - (stops - lengths), lengths) + np.arange(stops[-1] if len(stops) else 0)]
+        ids = known.ids[np.repeat(begins[which] - (stops - lengths), lengths) + np.arange(stops[-1] if len(stops) else 0)]
         rows = stops[firsts[1:] + np.arange(len(firsts) - 1)]
         yield row, ids, np.diff(rows, prepend=0)
 
@@ -183,11 +222,7 @@ def write_corpus(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        plain = Tokenizer(tokenizer.model)
-        depth = max(tokenizer.get_vocab_size() - 1, END_ID).bit_length()
+        known = known_words(tokenizer_file)
         shard, part, held = TaskContext.get().partitionId(), 0, []
 
         def closed() -> pa.RecordBatch:
@@ -196,12 +231,12 @@ def write_corpus(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                 pa.array([shard], pa.int32()), pa.array([part], pa.int32()), pa.array([len(ids)], pa.int64()),
                 pa.array([np.concatenate([x[0] for x in held]).tolist()], pa.list_(pa.int64())),
                 pa.array([np.concatenate([x[2] for x in held]).tolist()], pa.list_(pa.int64())),
-                pa.array([WaveletMatrix.build(ids, depth).to_bytes()], pa.binary())],
+                pa.array([WaveletMatrix.build(ids, known.depth).to_bytes()], pa.binary())],
                 ["shard", "part", "n_tokens", "doc_ids", "lengths", "payload"])
 
         for batch in batches:
             keys = np.array(batch.column("doc_id").to_pylist(), object)
-            for row, ids, lengths in encode_texts(tokenizer, plain, batch.column("text")):
+            for row, ids, lengths in encode_texts(known, batch.column("text")):
                 if held and sum(len(x[1]) for x in held) + len(ids) > SHARD_TOKENS:
                     yield closed()
                     part, held = part + 1, []
