@@ -15,6 +15,8 @@ all pairs:
 3. Within the documents that share a prefix shingle, the smallest id is
    compared first. What links to it is one component and needs no comparison
    inside; only pairs that still lie in different components follow.
+   Every set has a sketch that tells at least how many shingles two sets differ
+   in; pairs that differ too much are never made.
 4. Candidates are verified on their whole sets.
 
 Defined cases: lower-cased A-Z; texts of one to four words have their whole
@@ -40,6 +42,8 @@ SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 80
 #: Frequent shingles remembered per task and in all; they only guide the order.
 FREQUENT = 1 << 14
+#: Bits of a sketch at most; it then tells less of larger sets.
+WIDEST_SKETCH = 1 << 14
 #: Longest extension of a prefix.
 MOST_SHARED = 6
 #: Cost of comparing a candidate, in prefix entries written.
@@ -76,17 +80,39 @@ def signed(x: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(x).view(np.int64)
 
 
+def sketch(s: np.ndarray) -> np.ndarray:
+    """One bit for each value of the hashes' last digits, about as many as there
+    are shingles: whether an odd number of shingles has it. A shingle that only
+    one of two sets has changes one bit at most."""
+    width = min(max(64, 1 << (len(s) - 1).bit_length()), WIDEST_SKETCH)
+    odd = np.bincount((s & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def sketch_distance(x: Column, y: Column) -> Column:
+    """In how many bits two sketches differ. The wider of two is folded: its
+    halves together are the sketch of half the width."""
+    width = F.least(F.size(x), F.size(y))
+    x, y = (F.when(F.size(z) == width, z).otherwise(F.zip_with(
+        F.slice(z, 1, width), F.slice(z, width + 1, width), lambda a, b: a.bitwiseXOR(b))) for z in (x, y))
+    return F.aggregate(F.zip_with(x, y, lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, k: n + k)
+
+
 def summaries(docs: DataFrame) -> DataFrame:
-    """One pass over the texts: per document its set's size and digest, and per
-    task its most frequent shingles (rows with ``shingle``)."""
+    """One pass over the texts: per document its set's size, digest and sketch,
+    and per task its most frequent shingles (rows with ``shingle``)."""
+
+    names, sketches_of = ["doc_id", "n", "digest", "sketch", "shingle"], pa.list_(pa.int64())
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
             sizes, digests, held = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.uint64), []
+            sketches = []
             for row, s in shingle_sets(batch.column("text")):
                 sizes[row], digests[row] = len(s), mixed(s + np.uint64(len(s))).sum()
                 held.append(s)
+                sketches.append(sketch(s) if len(s) else s.view(np.int64))
             seen, n = np.unique(np.concatenate(held), return_counts=True)
             often = n > 2
             known, which = np.unique(np.concatenate([known, seen[often]]), return_inverse=True)
@@ -94,15 +120,15 @@ def summaries(docs: DataFrame) -> DataFrame:
             if len(known) > FREQUENT:
                 top = np.sort(np.argpartition(counts, -FREQUENT)[-FREQUENT:])
                 known, counts = known[top], counts[top]
-            none = pa.nulls(batch.num_rows, pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), pa.array(signed(digests)), none],
-                                             ["doc_id", "n", "digest", "shingle"])
+            ends = np.cumsum([0, *map(len, sketches)]).astype(np.int32)
+            sketches = pa.ListArray.from_arrays(ends, np.concatenate([*sketches, np.zeros(0, np.int64)]))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), pa.array(signed(digests)), sketches,
+                                              pa.nulls(batch.num_rows, pa.int64())], names)
         none = pa.nulls(len(known), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, pa.array(counts), none, pa.array(signed(known))],
-                                         ["doc_id", "n", "digest", "shingle"])
+        yield pa.RecordBatch.from_arrays([none, pa.array(counts), none, pa.nulls(len(known), sketches_of), pa.array(signed(known))], names)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        summarise, "doc_id long, n long, digest long, shingle long")
+        summarise, "doc_id long, n long, digest long, sketch array<long>, shingle long")
 
 
 def chosen_prefix(s: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, int]:
@@ -193,15 +219,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classed = shared_by_several(prefixes(docs, frequent), "doc_id").join(
         member.where("doc_id = rep").select("doc_id").distinct(), "doc_id", "left_semi")
     met = stored(shared_by_several(classed, "doc_id"), "shared-prefixes")
+    sketches = facts.where("n > 0").join(met.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sketches = stored(sketches.select("doc_id", "sketch", F.col("n").cast("int").alias("n")), "sketches")
 
     first = met.groupBy("shingle").agg(F.min(F.struct("doc_id", "n", "shared", "place")).alias("p")).select("shingle", "p.*")
-    tried = stored(candidates(first, met, F.col("x.doc_id") < F.col("y.doc_id")), "first-candidates")
+    pairs = candidates(first, met, F.col("x.doc_id") < F.col("y.doc_id"))
+    for side in ("a", "b"):
+        pairs = pairs.join(sketches.select(F.col("doc_id").alias(side), F.struct("sketch", "n").alias(f"of_{side}")), side)
+    close = sketch_distance(F.col("of_a.sketch"), F.col("of_b.sketch")) <= most_differing(F.col("of_a.n"), F.col("of_b.n"))
+    tried = stored(pairs.where(close).select("a", "b"), "first-candidates")
     links = stored(linked_pairs(tried, docs), "first-links")
 
     joined = components(links)
     placed = met.join(joined, met.doc_id == joined.node, "left").select(*met.columns, F.coalesce("component", "doc_id").alias("c"))
-    placed = stored(shared_by_several(placed, "c"), "open-prefixes")
-    across = candidates(placed, placed, (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.c") != F.col("y.c")))
+    placed = stored(shared_by_several(placed, "c").join(sketches.drop("n"), "doc_id"), "open-prefixes")
+    across = candidates(placed, placed, (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.c") != F.col("y.c")), sketched=True)
     later = linked_pairs(stored(across.join(tried, ["a", "b"], "left_anti"), "later-candidates"), docs)
     final = components(links.union(later))
     return member.join(final, member.rep == final.node, "left").select(
@@ -215,15 +247,28 @@ def shared_by_several(entries: DataFrame, what: str) -> DataFrame:
         "low < high").drop("low", "high")
 
 
-def candidates(xs: DataFrame, ys: DataFrame, chosen: Column) -> DataFrame:
+def least_common(n: Column, m: Column) -> Column:
+    """Shingles that linked sets of these sizes share at least."""
+    return F.ceil(THRESHOLD_PERCENT * (n + m) / (100 + THRESHOLD_PERCENT) - 1e-6)
+
+
+def most_differing(n: Column, m: Column) -> Column:
+    """Shingles that only one of two linked sets has, at most."""
+    return n + m - 2 * least_common(n, m)
+
+
+def candidates(xs: DataFrame, ys: DataFrame, chosen: Column, sketched: bool = False) -> DataFrame:
     """Pairs ``a, b`` of prefix entries' documents that may link. A link needs
     ``least`` common shingles, so the k-th of them in the global order has
     ``least - k`` behind it in both sets: only earlier places count."""
     n, m, k = F.col("x.n"), F.col("y.n"), F.least("x.shared", "y.shared")
-    least = F.ceil(THRESHOLD_PERCENT * (n + m) / (100 + THRESHOLD_PERCENT) - 1e-6)
+    least = least_common(n, m)
     early = (F.col("x.place") < n - least + k) & (F.col("y.place") < m - least + k)
     fitting = 100 * F.least(n, m) >= THRESHOLD_PERCENT * F.greatest(n, m)
-    met = xs.alias("x").join(ys.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & chosen & fitting & early)
+    wanted = chosen & fitting & early
+    if sketched:
+        wanted &= sketch_distance(F.col("x.sketch"), F.col("y.sketch")) <= most_differing(n, m)
+    met = xs.alias("x").join(ys.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & wanted)
     return met.groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).agg(
         F.count(F.lit(1)).alias("shared"), F.max(k).alias("k")).where("shared >= k").select("a", "b")
 
