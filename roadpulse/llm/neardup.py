@@ -81,10 +81,10 @@ def signed(x: np.ndarray) -> np.ndarray:
 
 
 def sketch(s: np.ndarray) -> np.ndarray:
-    """One bit for each value of the hashes' last digits, about as many as there
-    are shingles: whether an odd number of shingles has it. A shingle that only
-    one of two sets has changes one bit at most."""
-    width = min(max(64, 1 << (len(s) - 1).bit_length()), WIDEST_SKETCH)
+    """One bit for each value of the hashes' last digits, at least half as many as
+    there are shingles: whether an odd number of shingles has it. A shingle that
+    only one of two sets has changes one bit at most."""
+    width = min(max(64, 1 << ((len(s) + 1) // 2 - 1).bit_length()), WIDEST_SKETCH)
     odd = np.bincount((s & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
