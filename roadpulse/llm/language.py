@@ -7,7 +7,8 @@ hundred kilobytes) is broadcast. A text's score for a language is the sum of
 its n-grams' log-probabilities, taken for a slice of texts at once.
 
 Defined cases: a null text, or one without a letter, is ``und`` with score 0;
-rows without a language do not train; without any training row everything is
+bytes that are not UTF-8 count as replacement characters; rows without a
+language do not train; without any training row everything is
 ``und``; equal rows get equal answers; ties go to the language that sorts first.
 """
 
@@ -118,5 +119,6 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray] | None) -> Dat
 def predict_languages(docs: DataFrame, folds: int = 3, fold: int = 1) -> DataFrame:
     """Learns from the rows outside one fold of ids and predicts every row."""
     place = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds
-    rows = docs.select("doc_id", "text", F.col("lang").cast("string").alias("lang"), (place == fold).alias("held_out"))
+    # offsets of code points need valid UTF-8; other bytes become replacement characters
+    rows = docs.select("doc_id", F.make_valid_utf8("text").alias("text"), F.col("lang").cast("string").alias("lang"), (place == fold).alias("held_out"))
     return identify(rows, train(rows.where(~F.col("held_out")).select("text", "lang")))

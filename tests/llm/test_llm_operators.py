@@ -178,6 +178,15 @@ def test_quality_keeps_prose_and_rejects_symbol_noise(spark):
     assert (got[900].n_symbols, got[903].n_repeat_words) == (450, 180)
 
 
+def test_languages_of_texts_with_broken_characters(spark):
+    # made-up texts cut inside a character, as byte limits leave them
+    whole = [(i, ("der Fluß läuft über Steine " if i % 2 else "the river runs over stones ") * 9, "de" if i % 2 else "en") for i in range(60)]
+    rows = [(i, bytearray(t.encode()[:-3] + b"\xc3\xe4\xb8"), lang) for i, t, lang in whole] + [(60, bytearray(b"\xff\xc3"), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text binary, lang string").withColumn("text", F.col("text").cast("string"))
+    got = {r.doc_id: r.lang_pred for r in language.predict_languages(docs).collect()}
+    assert got == {i: lang for i, _, lang in whole} | {60: "und"}
+
+
 def test_small_sources_are_judged_by_all_documents_of_their_language(spark):
     def noise(seed):  # made up for the test
         return " ".join(w + "$$$" for w in prose(seed, 150).split())
