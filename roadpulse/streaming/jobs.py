@@ -55,9 +55,10 @@ class SeenIds(BatchFolders):
         """The dates on which the batch's rows arrived, and how many there are."""
         return tuple(batch.agg(F.collect_set(F.to_date(self.arrival)), F.count(F.lit(1))).first())
 
-    def new_rows(self, batch: DataFrame, batch_id: int, dates: list) -> DataFrame:
-        """The batch's rows that no earlier batch had."""
-        known = self._rows(batch.sparkSession, dates).where(F.col("batch") < batch_id)
+    def new_rows(self, batch: DataFrame, batch_id: int, dates: list | None = None) -> DataFrame:
+        """The batch's rows that no earlier batch had. Callers that know the
+        ``dates`` of their arrival save a pass over them."""
+        known = self._rows(batch.sparkSession, self.arrivals(batch)[0] if dates is None else dates).where(F.col("batch") < batch_id)
         return batch.dropDuplicates([self.key]).join(known.select(self.key), self.key, "left_anti").select(*batch.columns)
 
 
