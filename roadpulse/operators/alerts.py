@@ -113,17 +113,71 @@ def _score(kind: str, alerts: DataFrame, pairs: DataFrame, alert_key: list[str],
         F.when(F.col("incidents") > 0, F.col("detected") / F.col("incidents")).alias("recall"))
 
 
-def alert_precision_recall(accidents: DataFrame, congestion: DataFrame, timeline: DataFrame) -> DataFrame:
-    """Precision and recall of both alert kinds against the incident log."""
-    acc = accidents.select("msg_id", "location_id", "poll_ts")
-    acc_pairs = _covering(acc, timeline)
+def _overlapping(congestion: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Congestion windows with the incidents of their road that they overlap."""
     inc = timeline.select("incident_id", F.col("location_id").alias("_loc"), "reported_ts", "cleared_ts")
-    cong = congestion.select("location_id", "window_start", "window_end")
     overlap = ((F.col("location_id") == F.col("_loc"))
                & (_us("reported_ts") - F.lit(MATCH_LEAD_US) < _us("window_end"))
                & (F.col("cleared_ts").isNull()
                   | ((F.col("window_start") <= F.col("cleared_ts"))
                      & (_us("reported_ts") - F.lit(MATCH_LEAD_US) <= _us("cleared_ts")))))
-    cong_pairs = join_dimension(cong, inc, overlap, "left")
-    return (_score("accident", acc, acc_pairs, ["msg_id"], timeline)
-            .unionByName(_score("congestion", cong, cong_pairs, ["location_id", "window_start"], timeline)))
+    return join_dimension(congestion, inc, overlap, "left")
+
+
+def alert_precision_recall(accidents: DataFrame, congestion: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Precision and recall of both alert kinds against the incident log."""
+    acc = accidents.select("msg_id", "location_id", "poll_ts")
+    cong = congestion.select("location_id", "window_start", "window_end")
+    return (_score("accident", acc, _covering(acc, timeline), ["msg_id"], timeline)
+            .unionByName(_score("congestion", cong, _overlapping(cong, timeline), ["location_id", "window_start"], timeline)))
+
+
+RATIOS_PCT = (30, 40, 50, 60, 70)
+MIN_DROPS = (10, 20, 30, 40)
+MIN_READINGS = (1, 3, 5)
+
+
+def _met(levels: tuple[int, ...], level: F.Column, below: F.Column, of: F.Column, strict: bool) -> F.Column:
+    """The (level, ratio_pct) settings under which a row is an alert."""
+    def holds(pct: int) -> F.Column:
+        return 100 * below < pct * of if strict else 100 * below <= pct * of
+
+    return F.array_compact(F.array(*[F.when((level >= x) & holds(pct), F.struct(F.lit(x).cast("long").alias("level"), F.lit(pct).cast("long").alias("ratio_pct")))
+                                     for x in levels for pct in RATIOS_PCT]))
+
+
+def threshold_sweep(readings: DataFrame, windows: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Precision, recall and F1 of both alert rules under every setting of their
+    thresholds.
+
+    An alert of the loosest setting meets the incidents once and carries the
+    settings under which it is raised; alerts and incidents are summed by these
+    before the settings are listed, so the grid multiplies only small rows.
+    """
+    drops = accident_alerts(readings, min_drop=min(MIN_DROPS), ratio=1.0)
+    drops = drops.select("msg_id", "location_id", "poll_ts", _met(MIN_DROPS, F.col("drop"), F.col("speed"), F.col("prev_speed"), False).alias("met"))
+    slow = windows.select("location_id", "window_start", "window_end",
+                          _met(MIN_READINGS, F.col("n"), F.col("sum_speed"), F.col("sum_free_flow"), True).alias("met"))
+    pairs = _covering(drops.where(F.size("met") > 0), timeline).select(
+        F.lit("accident").alias("alert_kind"), F.struct("location_id", F.col("poll_ts").alias("ts"), "msg_id").alias("alert"), "met", "incident_id").union(
+        _overlapping(slow.where(F.size("met") > 0), timeline).select(
+            F.lit("congestion"), F.struct("location_id", "window_start", F.lit(0).cast("long")), "met", "incident_id")).checkpoint()
+    setting = ["alert_kind", "level", "ratio_pct"]
+
+    def per_setting(rows: DataFrame, *sums: F.Column) -> DataFrame:
+        return rows.select("*", F.inline("met")).groupBy(*setting).agg(*sums)
+
+    raised = pairs.groupBy("alert_kind", "alert", "met").agg(F.max(F.col("incident_id").isNotNull().cast("int")).alias("hit")).groupBy(
+        "alert_kind", "met").agg(F.count(F.lit(1)).alias("alerts"), F.sum("hit").alias("hits"))
+    found = pairs.where(F.col("incident_id").isNotNull()).select("alert_kind", "incident_id", "met").distinct()
+    grid = readings.sparkSession.createDataFrame(
+        [(kind, x, pct) for kind, levels in (("accident", MIN_DROPS), ("congestion", MIN_READINGS)) for x in levels for pct in RATIOS_PCT],
+        "alert_kind string, level long, ratio_pct long")
+    total = timeline.count()
+    scored = (grid.join(per_setting(raised, F.sum("alerts").alias("alerts"), F.sum("hits").alias("matched_alerts")), setting, "left")
+              .join(per_setting(found, F.count_distinct("incident_id").alias("detected")), setting, "left")
+              .fillna(0, ["alerts", "matched_alerts", "detected"])
+              .withColumn("incidents", F.lit(total).cast("long"))
+              .withColumn("precision", F.try_divide("matched_alerts", "alerts")).withColumn("recall", F.try_divide("detected", "incidents")))
+    f1 = F.try_divide(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall"))
+    return scored.select(*setting, "alerts", "matched_alerts", "incidents", "detected", "precision", "recall", f1.alias("f1"))

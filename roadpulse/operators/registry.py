@@ -13,8 +13,6 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from roadpulse.operators.dims import join_dimension
 from roadpulse.operators.responses import dedupe_by
 
-_WS = r"(?U)\s"
-
 
 def untidy_name(name: Column) -> Column:
     return name.rlike(rf"(?U)^\s|\s$") | name.contains("  ")
@@ -75,9 +73,8 @@ def current_registry(points: DataFrame, changes: DataFrame) -> DataFrame:
         F.when(changed, F.col("_c.changed_ts")).otherwise(F.col("installed_ts")).alias("updated_ts"))
 
 
-def registry_history(points: DataFrame, changes: DataFrame) -> DataFrame:
-    """Dated versions of each point: version 1 from the snapshot, then one per
-    insert or update; a version ends at the point's next change of any kind."""
+def registry_versions(points: DataFrame, changes: DataFrame) -> DataFrame:
+    """The history with the change that made each version (null: the snapshot)."""
     snap = points.select("location_id", F.lit(0).alias("_src"), F.col("installed_ts").alias("_ts"),
                          F.lit(None).cast("long").alias("change_id"), F.lit("snapshot").alias("op"),
                          "name", "lat", "lon", "district")
@@ -90,18 +87,30 @@ def registry_history(points: DataFrame, changes: DataFrame) -> DataFrame:
     wv = Window.partitionBy("location_id").orderBy("_src", "_ts", "change_id")
     return starts.select(
         "location_id", F.row_number().over(wv).cast("int").alias("version"), "name", "lat", "lon", "district",
-        F.col("_ts").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"))
+        F.col("_ts").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"), "change_id")
 
 
-def readings_with_version(readings: DataFrame, history: DataFrame) -> DataFrame:
-    """As-of join: the version of the reading's point in force at its poll time.
+def registry_history(points: DataFrame, changes: DataFrame) -> DataFrame:
+    """Dated versions of each point: version 1 from the snapshot, then one per
+    insert or update; a version ends at the point's next change of any kind."""
+    return registry_versions(points, changes).drop("change_id")
+
+
+def in_force(facts: DataFrame, versions: DataFrame, at: str, columns: dict[str, str]) -> DataFrame:
+    """As-of join: each fact with the named ``columns`` (new name: column) of its
+    point's version in force at the time ``at``, null where there is none.
 
     Versions of a point are consecutive half-open intervals, so at most one
-    qualifies; the history is a dimension and is broadcast when proven small.
+    qualifies; the versions are a dimension and are broadcast when proven small.
     """
-    v = history.select(F.col("location_id").alias("_loc"), "version", F.col("name").alias("name_then"),
-                       F.col("district").alias("district_then"), "valid_from", "valid_to")
-    cond = ((F.col("location_id") == F.col("_loc")) & (F.col("valid_from") <= F.col("poll_ts"))
-            & (F.col("valid_to").isNull() | (F.col("poll_ts") < F.col("valid_to"))))
-    joined = join_dimension(readings.select("msg_id", "location_id", "poll_ts", "speed"), v, cond, "left")
-    return joined.select("msg_id", "location_id", "poll_ts", "speed", "version", "name_then", "district_then")
+    v = versions.select(F.col("location_id").alias("_loc"), F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"),
+                        *[F.col(c).alias(name) for name, c in columns.items()])
+    holds = ((F.col("location_id") == F.col("_loc")) & (F.col("_from") <= F.col(at))
+             & (F.col("_to").isNull() | (F.col(at) < F.col("_to"))))
+    return join_dimension(facts, v, holds, "left").drop("_loc", "_from", "_to")
+
+
+def readings_with_version(readings: DataFrame, history: DataFrame) -> DataFrame:
+    """Each reading with the version of its point in force at its poll time."""
+    return in_force(readings.select("msg_id", "location_id", "poll_ts", "speed"), history, "poll_ts",
+                    {"version": "version", "name_then": "name", "district_then": "district"})

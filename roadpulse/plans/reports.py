@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from roadpulse import session
-from roadpulse.operators import (alerts, forecast, history, hub, incidents, legacy, models, network, quality, registry,
-                                 reports, windows)
+from roadpulse.operators import (alerts, cells, forecast, history, hub, incidents, jams, legacy, models, network, quality, registry,
+                                 reliability, reports, routes, shifts, windows)
 from roadpulse.operators import responses as resp
 from roadpulse.plans.common import classified, readings, tables
 
@@ -70,6 +70,17 @@ def road_closure_periods(spark: SparkSession, root: str) -> DataFrame:
     return network.closure_periods(resp.readings_with_closure(classified(spark, root)))
 
 
+def alert_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Both alert rules scored under every setting of their thresholds."""
+    r = readings(spark, root).select("msg_id", "location_id", "poll_ts", "speed", "free_flow_speed").checkpoint()
+    return alerts.threshold_sweep(r, windows.speed_windows(r), incident_timeline(spark, root))
+
+
+def network_jams(spark: SparkSession, root: str) -> DataFrame:
+    """Congestion on neighbouring roads joined into jams."""
+    return jams.network_jams(congestion_alerts(spark, root), tables(spark, root).road_points)
+
+
 # -- readings reports -------------------------------------------------------
 
 def road_availability_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -101,6 +112,28 @@ def travel_time_index_daily(spark: SparkSession, root: str) -> DataFrame:
     return reports.travel_time_index_daily(resp.readings_with_travel_times(classified(spark, root)))
 
 
+def travel_time_reliability(spark: SparkSession, root: str, first_date=None, last_date=None) -> DataFrame:
+    """Extra time to allow per road and hour of day, from stored daily summaries."""
+    folder = f"{session.run_folder(spark, 'travel_time_reliability')}/summaries"
+    reliability.store_summaries(readings(spark, root), folder)
+    return reliability.travel_time_reliability(reliability.read_summaries(spark, folder), first_date, last_date)
+
+
+def route_travel_time(spark: SparkSession, root: str) -> DataFrame:
+    """Travel time of every regular route by departure time."""
+    return routes.route_travel_times(tables(spark, root).route_points, readings(spark, root))
+
+
+def lasting_speed_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Periods of one speed level per road, such as before and during roadworks."""
+    return shifts.lasting_changes(readings(spark, root))
+
+
+def adaptive_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    """Daily heatmap with finer cells where readings are dense."""
+    return cells.adaptive_heatmap(readings(spark, root))
+
+
 def heatmap_daily(spark: SparkSession, root: str) -> DataFrame:
     return reports.heatmap_daily(readings(spark, root))
 

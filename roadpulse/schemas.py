@@ -44,6 +44,8 @@ INCIDENT_LOG = _s(
     ("severity", IntegerType()), ("note", StringType()),
 )
 
+ROUTE_POINTS = _s(("route_id", LongType()), ("position", IntegerType()), ("location_id", LongType()))
+
 EVENTS = _s(
     ("event_id", LongType()), ("ts", TimestampNTZType()), ("user_id", LongType()),
     ("event_type", StringType()), ("value", DoubleType()), ("props", StringType()),
@@ -56,6 +58,7 @@ TABLES = {
     "legacy_csv_lines": LEGACY_CSV_LINES,
     "point_changes": POINT_CHANGES,
     "incident_log": INCIDENT_LOG,
+    "route_points": ROUTE_POINTS,
     "events": EVENTS,
 }
 
