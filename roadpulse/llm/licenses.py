@@ -1,11 +1,13 @@
 """License scan: statements found by patience alignment with templates.
 
-Documents that name a key word of a template are searched. Where enough of a
-template's words stand close together, template and text are aligned: words
-that occur once in both are anchors, their longest increasing subsequence
-fixes the order, and the gaps between anchors are aligned in the same way. A
-statement counts when at least 80 % of the template's words align. Where
-templates compete for a place the best coverage wins, then the longer template.
+Where enough of a template's words stand close together, template and text are
+aligned: words that occur once in both are anchors, their longest increasing
+subsequence fixes the order, and the gaps between anchors are aligned in the
+same way. A statement counts when at least 80 % of the template's words align,
+among them all words in brackets: these name the license and its version, so
+another license's statement with otherwise equal words is not taken for it.
+Where templates compete for a place the best coverage wins, then the longer
+template.
 
 Defined cases: null, empty and blank texts have no statements; a statement
 repeated in a text is reported each time; rows with equal ``doc_id`` each
@@ -18,30 +20,82 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Usual wordings of public licenses' notices and grants.
+#: Usual wordings of public licenses' notices and grants, by license. The first
+#: word in brackets should be rare, as only texts that have it are searched.
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "Apache-2.0 notice": "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "GPL notice": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
-    "MIT": "Released under the MIT License",
-    "MIT grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction",
+    "AGPL-3.0": ("[GNU] [Affero] General Public License, version [3]",),
+    "Apache-2.0": ("Licensed under the [Apache] License, Version [2.0]",),
+    "Apache-2.0 notice": ("you may not use this file except in compliance with the License. You may obtain a copy of the License at",),
+    "BSD": ("Released under the [BSD] License",
+            "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    "BSD-2-Clause": ("under the [BSD] [2-Clause] License", "under the [2-Clause] [BSD] License"),
+    "BSD-3-Clause": ("under the [BSD] [3-Clause] License", "under the [3-Clause] [BSD] License",
+                     "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"),
+    "BSL-1.0": ("Distributed under the [Boost] Software License, Version [1.0]",),
+    "CC-BY-4.0": ("Licensed under [CC] [BY] [4.0]", "Creative Commons [Attribution] [4.0] [International] License"),
+    "CC-BY-NC-4.0": ("Licensed under [CC] [BY-NC] [4.0]", "Creative Commons [Attribution-NonCommercial] [4.0] International License"),
+    "CC-BY-NC-ND-4.0": ("Licensed under [CC] [BY-NC-ND] [4.0]",),
+    "CC-BY-NC-SA-4.0": ("Licensed under [CC] [BY-NC-SA] [4.0]",),
+    "CC-BY-ND-4.0": ("Licensed under [CC] [BY-ND] [4.0]", "Creative Commons [Attribution-NoDerivatives] [4.0] International License"),
+    "CC-BY-SA-4.0": ("Licensed under [CC] [BY-SA] [4.0]", "Creative Commons [Attribution-ShareAlike] [4.0] International License"),
+    "CC0-1.0": ("dedicated to the public domain under [CC0] [1.0]", "[CC0] [1.0] Universal"),
+    "EPL-2.0": ("under the terms of the [Eclipse] Public License, version [2.0]",),
+    "GPL-2.0": ("This work is licensed under the [GNU] [General] Public License, version [2]", "[GNU] [General] Public License, version [2]"),
+    "GPL-3.0": ("This work is licensed under the [GNU] [General] Public License, version [3]", "[GNU] [General] Public License, version [3]"),
+    "GPL notice": ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",),
+    "ISC": ("Released under the [ISC] License",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    "LGPL-2.1": ("[GNU] [Lesser] General Public License, version [2.1]",),
+    "LGPL-3.0": ("[GNU] [Lesser] General Public License, version [3]",),
+    "MIT": ("Released under the [MIT] License",),
+    "MIT grant": ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction",),
+    "MPL-2.0": ("subject to the terms of the [Mozilla] Public License, v. [2.0]", "under the [Mozilla] Public License, version [2.0]"),
+    "Unlicense": ("Released under the [Unlicense]", "This is free and unencumbered software released into the public domain"),
 }
-#: A statement contains one of these.
-KEY_WORDS = r"(?i)licen[cs]e|redistribut|hereby granted"
 COVERAGE_PERCENT = 80
 _WORD = re.compile(r"[^\W_]+(?:[.\-][^\W_]+)*")
 
 
+def words_of(text: str) -> list[str]:
+    return [w.lower() for w in _WORD.findall(text)]
+
+
+class Template(NamedTuple):
+    license: str
+    words: list[str]
+    #: Places of the words that must align.
+    named: frozenset[int]
+
+    #: How many words must align.
+    need: int
+
+    def telling(self) -> list[str]:
+        """Words of which every statement has at least one: a required word, or
+        more of the longest words than a statement may miss."""
+        return [self.words[min(self.named)]] if self.named else sorted(self.words, key=len)[self.need - 1:]
+
+
+def parsed(templates: dict[str, tuple[str, ...]]) -> list[Template]:
+    out = []
+    for name, wordings in templates.items():
+        for wording in wordings:
+            words, named = [], set()
+            for piece in wording.split():
+                found = words_of(piece)
+                if piece.startswith("["):
+                    named |= set(range(len(words), len(words) + len(found)))
+                words += found
+            if words:
+                out.append(Template(name, words, frozenset(named), -(-COVERAGE_PERCENT * len(words) // 100)))
+    return out
+
+
 def increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The longest run of pairs, sorted by the first, that also rises in the second."""
     tails: list[int] = []
@@ -78,11 +132,11 @@ def aligned(a: list[str], b: list[str], at_a: int = 0, at_b: int = 0) -> list[tu
     return out
 
 
-def regions(words: list[str], template: list[str]) -> Iterator[tuple[int, int]]:
+def regions(words: list[str], template: list[str], need: int) -> Iterator[tuple[int, int]]:
     """Stretches in which enough of the template's words stand close together."""
     vocabulary = set(template)
     hits = [i for i, w in enumerate(words) if w in vocabulary]
-    need, reach = -(-COVERAGE_PERCENT * len(template) // 100), len(template) + len(template) // 2 + 2
+    reach = len(template) + len(template) // 2 + 2
     i = 0
     while i + need <= len(hits):
         if hits[i + need - 1] - hits[i] >= reach:
@@ -94,14 +148,17 @@ def regions(words: list[str], template: list[str]) -> Iterator[tuple[int, int]]:
         i += 1
 
 
-def statements(text: str, templates: dict[str, list[str]]) -> list[tuple[str, float, int, int]]:
-    """(template, coverage, first word, word after the last), in text order."""
-    words = [w.lower() for w in _WORD.findall(text)]
+def statements(text: str, templates: list[Template]) -> list[tuple[str, float, int, int]]:
+    """(license, coverage, first word, word after the last), in text order."""
+    words = words_of(text)
+    present = set(words)
     found = []
-    for name, template in templates.items():
-        for start, stop in regions(words, template):
+    for name, template, named, need in templates:
+        if sum(w in present for w in template) < need or any(template[i] not in present for i in named):
+            continue
+        for start, stop in regions(words, template, need):
             pairs = aligned(template, words[start:stop])
-            if 100 * len(pairs) >= COVERAGE_PERCENT * len(template):
+            if len(pairs) >= need and named <= {i for i, _ in pairs}:
                 found.append((-len(pairs) / len(template), -len(template), start + pairs[0][1], start + pairs[-1][1] + 1, name))
     kept: list[tuple[str, float, int, int]] = []
     for coverage, _, a, b, name in sorted(found):
@@ -110,13 +167,14 @@ def statements(text: str, templates: dict[str, list[str]]) -> list[tuple[str, fl
     return sorted(kept, key=lambda x: x[2])
 
 
-def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, key_words: str = KEY_WORDS) -> DataFrame:
+def find_licenses(docs: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPLATES) -> DataFrame:
     """One row per statement: ``doc_id, license, coverage, first_word, end_word``."""
-    split = {k: [w.lower() for w in _WORD.findall(v)] for k, v in templates.items()}
+    known = parsed(templates)
+    telling = sorted({w for t in known for w in t.telling()})
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(i, *x) for i, text in enumerate(batch.column("text")) for x in statements(text.as_py(), split)]
+            found = [(i, *x) for i, text in enumerate(batch.column("text")) for x in statements(text.as_py(), known)]
             rows, *columns = zip(*found) if found else ((),) * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(columns[0], pa.string()),
@@ -124,5 +182,6 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, key_wo
                 ["doc_id", "license", "coverage", "first_word", "end_word"])
 
     kind = dict(docs.dtypes)["doc_id"]
-    return docs.select("doc_id", "text").where(F.col("text").rlike(key_words)).mapInArrow(
+    possible = F.col("text").rlike(r"(?iu)(?<![\p{L}\p{N}])(?:" + "|".join(map(re.escape, telling)) + r")(?![\p{L}\p{N}])")
+    return docs.select("doc_id", "text").where(possible).mapInArrow(
         scan, f"doc_id {kind}, license string, coverage double, first_word long, end_word long")

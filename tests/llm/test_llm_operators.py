@@ -91,6 +91,34 @@ def test_license_statements(docs):
     assert pairs == [(1, 1), (2, 2), (4, 4)]
 
 
+def test_names_and_versions_of_licenses_decide(spark):
+    texts = {"GNU General Public License, version 2": "GPL-2.0", "the GNU Lesser General Public License, version 3 applies": "LGPL-3.0",
+             "Released under the BSD License": "BSD", "Released under the ISC License": "ISC", "Licensed under CC BY-ND 4.0": "CC-BY-ND-4.0",
+             "This form is subject to the terms of the Mozilla Public License, v. 2.0.": "MPL-2.0", "Released under the Foo License": None,
+             "source and binary forms, with or without modification, are permitted provided that the following conditions are met": "BSD",
+             "Licensed under CC BY 3.0": None, "Released under the MIT License. Released under the MIT License": "MIT"}
+    table = spark.createDataFrame([(i, prose(i, 30) + ". " + t + ". " + prose(-i, 30)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = [(r.doc_id, r.license) for r in licenses.find_licenses(table).collect()]
+    want = [(i, name) for i, (t, name) in enumerate(texts.items()) if name for _ in range(t.count("MIT") or 1)]
+    assert sorted(got) == want
+    own = {"House": ("all rights stay with the house of writers",)}
+    odd = spark.createDataFrame([(1, "rights stay with the house of writers"), (2, "no rights")], "doc_id long, text string")
+    assert [(r.doc_id, r.license, r.coverage) for r in licenses.find_licenses(odd, own).collect()] == [(1, "House", 7 / 8)]
+
+
+def test_more_languages_than_one_block(spark, monkeypatch):
+    monkeypatch.setattr(language, "BLOCK", 3)
+    r = random.Random(4)
+    vocabularies = ["".join(r.sample("abcdefghijklmnopqrstuvwxyz", 5)) for _ in range(8)]
+    rows = [(i, " ".join("".join(r.choice(vocabularies[i % 8]) for _ in range(6)) for _ in range(30)), f"l{i % 8}") for i in range(160)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    blocked = {r.doc_id: (r.lang_pred, r.score) for r in language.predict_languages(table).collect()}
+    assert all(blocked[i][0] == f"l{i % 8}" for i in range(160))
+    monkeypatch.setattr(language, "BLOCK", 100)
+    whole = {r.doc_id: (r.lang_pred, r.score) for r in language.predict_languages(table).collect()}
+    assert all(blocked[i] == (whole[i][0], pytest.approx(whole[i][1])) for i in range(160))
+
+
 def test_leaks_survive_case_and_punctuation(docs, items):
     assert [(r.doc_id, r.item_id, r.containment) for r in contamination.find_leaks(docs, items).collect()] == [(9, 1, 1.0)]
     kept = contamination.drop_leaks(docs, items)
