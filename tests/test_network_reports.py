@@ -197,3 +197,12 @@ def test_routes_against_single_trips(spark, odd):
             assert r.travel_s == (None if stopped is not None else (now - r.departure_ts).total_seconds())
         assert any(r.travel_s for r in got)
     assert routes.route_travel_times(table, readings.limit(0)).count() == 0
+
+
+def test_spark_knows_how_many_trips_there_are(spark, scratch):
+    spark.createDataFrame([(i, 1, i) for i in range(50)], "route_id long, position int, location_id long").write.parquet(f"{scratch}/plan")
+    year = 365 * 24 * 3600 * 1_000_000
+    trips = routes.departures(spark.read.parquet(f"{scratch}/plan"), 0, year)
+    assert trips.count() == 50 * (365 * 288 + 1)
+    size = trips._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert int(str(size)) > 8 * trips.count()  # else the trips would be broadcast
