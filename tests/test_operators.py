@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from roadpulse.operators.models import road_profile_clusters
 from roadpulse.operators.quantiles import lower_quantile
 from roadpulse.operators.sequence import fill_forward, time_bucket, with_previous
 
@@ -108,3 +109,17 @@ def test_impact_with_clearance_logged_before_report(spark):
                               "location_id long, poll_ts timestamp, speed long")
     got = speed_impact(tl, r).collect()[0]
     assert (got.during_n, got.during_avg_speed, got.before_n, got.before_avg_speed, got.impact_ratio) == (0, None, 1, 40.0, None)
+
+
+def test_road_clusters_work_out_profiles_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = spark.range(12 * 24).selectExpr("id div 24 AS location_id", "cast(id % 24 AS int) AS hour", "if(id div 24 < 6, 0.4D, 0.9D) AS ratio")
+    got = road_profile_clusters(rows.mapInPandas(count, rows.schema), k=2).collect()
+    assert seen.value == 12 * 24
+    assert len(got) == 12 and len({(r.location_id < 6, r.cluster) for r in got}) == 2
