@@ -61,3 +61,13 @@ def test_compaction(spark, scratch, monkeypatch, target):
         compaction.compact_lake(spark, lake)
     assert compaction.read_compacted_lake(spark, lake).count() == now
     assert len(os.listdir(f"{lake}/_compacted")) == 2
+
+
+def test_every_compacted_file_has_its_own_task(spark, scratch):
+    lake = f"{scratch}/lake"
+    rows = spark.range(240).select("id", *[(F.col("id") % 7).cast("double").alias(c) for c in ("lat", "lon")],
+                                   F.timestamp_seconds(F.col("id") % 12 * 86400 + 60).alias("poll_ts")).withColumn("date", F.to_date("poll_ts"))
+    rows.repartition(3).write.partitionBy("date").parquet(lake)
+    assert {(r.readings, r.files_after) for r in compaction.compact_lake(spark, lake).collect()} == {(20, 1)}
+    tasks = {os.path.basename(path).split("-")[1] for path in compaction.live_files(spark, lake)}
+    assert len(tasks) == 12
