@@ -48,7 +48,9 @@ class BatchFolders:
     def write(self, df: DataFrame, batch_id: int) -> None:
         rows = df.select(*self.schema.fieldNames())
         if self.date_of:
-            writer = rows.withColumn(DATE_COL, F.to_date(self.date_of)).write.partitionBy(DATE_COL)
+            # dates are gathered first: else every task writes a small file for each of them
+            dated = rows.withColumn(DATE_COL, F.to_date(self.date_of)).hint("rebalance", F.col(DATE_COL))
+            writer = dated.write.partitionBy(DATE_COL)
         else:
             writer = rows.write
         writer.mode("overwrite").parquet(f"{self.path}/{BATCH_COL}={batch_id}")

@@ -1,11 +1,12 @@
 """Stored tables hold what the transforms return, also when merged in pieces."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir, rows_of
 from roadpulse.plans import core, loads, reports
 from roadpulse.schemas import INCIDENT_STATE
-from roadpulse.streaming.tables import read_parquet_or_empty
+from roadpulse.streaming.tables import BatchFolders, read_parquet_or_empty
 
 
 @pytest.mark.parametrize("stored, returned", [
@@ -23,3 +24,11 @@ def test_incidents_merged_in_any_order(spark, scratch):
     for part in ("revision > 1", "revision = 1", "severity > 2"):
         loads.merge_incidents(spark, table, log.where(part))
     assert rows_of(read_parquet_or_empty(spark, table, INCIDENT_STATE)) == rows_of(reports.incident_current_state(spark, data_dir("odd")))
+
+
+def test_a_batch_has_one_small_file_for_each_date(spark, scratch):
+    rows = spark.range(0, 400, 1, 40).select("id", F.timestamp_seconds(F.col("id") % 3 * 86400).alias("at"))
+    table = BatchFolders(f"{scratch}/table", rows.schema, "at")
+    table.write(rows, 0)
+    assert len(spark.read.parquet(table.path).inputFiles()) == 3
+    assert rows_of(table.read(spark)) == rows_of(rows)
