@@ -1,10 +1,12 @@
 """A hierarchical Pitman-Yor language model over words, and its scores.
 
-Each token sits in the restaurant of its context: the last short word before
-it, hashed to ``CONTEXTS`` classes. All context restaurants share one parent,
-whose own customers are the tables opened below it, and the parent's base is a
-letter model (restaurants for the last two letters, the last letter and none),
-so any word, seen or not, has a probability and all of them sum to one.
+Each token sits in the restaurant of its context, the word right before it; a
+text's first word follows the end of another. Previous words are hashed to
+``CONTEXTS`` restaurants, enough that frequent words rarely share one. All of
+them share one parent, whose own customers are the tables opened below it, and
+the parent's base is a letter model (restaurants for the last two letters, the
+last letter and none), so any word, seen or not, has a probability and all of
+them sum to one.
 
 Seating is sampled by Gibbs: given the parent's predictive probabilities, the
 customers of each dish are seated anew, dish by dish, one at a time at first
@@ -13,8 +15,8 @@ probabilities of several samples.
 
 Nothing is held whole anywhere. Words are dealt to parts by hash; a chunk of
 documents sends its distinct (word, context) pairs with counts to the parts,
-which seat them and send probabilities back. What parts share is one table
-count per context and the letter counts (at most 2**24 cells).
+which seat them and send probabilities back. What parts share is the number of
+customers and tables per context and the letter counts (at most 2**24 cells).
 
 Defined cases: A-Z is lower-cased; a null or blank text is its end token
 alone; without training documents every word has its letters' probability.
@@ -32,16 +34,17 @@ from pyspark.sql import functions as F
 from roadpulse.llm.common import pieces, stored
 from roadpulse.llm.textarrays import slices, take_words, word_hashes, word_spans
 
-CONTEXTS = 64
-SHORT_WORD = 3
+CONTEXT_BITS = 18
+CONTEXTS = 1 << CONTEXT_BITS
+BLOCK = 1 << 13  # sums that travel in one row
+TRAINING_BYTES = 12 << 20  # text whose pairs are counted at once
 STRENGTH = 1.0
 LETTER_DISCOUNT = 0.5
 SWEEPS = 2
 SAMPLES = 3
 END = 32  # closes a word's letters
 LETTERS = 251  # bytes other than white space, and the end
-LOW = np.uint64(CONTEXTS - 1)
-END_KEY = np.uint64(0x5DEECE66D1234567) & ~LOW
+END_WORD = np.uint64(0x5DEECE66D1234567)
 
 
 def seat(rng: np.random.Generator, customers: np.ndarray, opening: np.ndarray, discount: float) -> np.ndarray:
@@ -122,95 +125,117 @@ def letter_cells(text: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.nd
     return second << 16 | before << 8 | letters, ends
 
 
+def planes(x: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second ones and so on. Most numbers
+    are small, so whole runs are zeros, which shuffles compress away."""
+    return np.ascontiguousarray(x).view(np.uint8).reshape(len(x), x.itemsize).T.tobytes()
+
+
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 class Words:
-    """The tokens of some documents as keys: word hash and context class."""
+    """The tokens of some documents: distinct words (``heads``) and distinct
+    pairs of a word's place among them and its context."""
 
     def __init__(self, table: pa.Table, parts: int):
         self.table, self.parts = table, parts
-        keys, sizes = [], []
-        heads, texts = [np.array([END_KEY])], [pa.array([b""], pa.large_binary())]
+        tokens, places, sizes, found = [], [], [], 1
+        heads, texts = [np.array([END_WORD])], [pa.array([b""], pa.large_binary())]
         for _, data, offsets in slices(table["text"]):
             starts, ends, firsts = word_spans(data, offsets)
-            h = word_hashes(data, starts, ends) & ~LOW
-            place = np.arange(len(h))
-            short = np.maximum.accumulate(np.where(ends - starts <= SHORT_WORD, place, -1)) if len(h) else place
-            before = np.concatenate([[-1], short])
-            row_first = np.repeat(firsts[:-1], np.diff(firsts))
-            context = np.where(before[:-1] >= row_first, (h[before[:-1]] >> np.uint64(50)) % np.uint64(CONTEXTS - 1) + np.uint64(1), 0) if len(h) else h
-            closing = np.array([before[b] for b in firsts[1:]])
-            at_end = np.where(closing >= firsts[:-1], (h[closing] >> np.uint64(50)) % np.uint64(CONTEXTS - 1) + np.uint64(1), 0) if len(h) else np.zeros(len(closing))
-            keys.append(np.insert(h | context.astype(np.uint64), firsts[1:], END_KEY | at_end.astype(np.uint64)))
+            h = word_hashes(data, starts, ends)
+            tokens.append(np.insert(h, firsts[1:], END_WORD))
             sizes.append(np.diff(firsts) + 1)
-            new, example = np.unique(h, return_index=True)
+            new, example, which = np.unique(h, return_index=True, return_inverse=True)
+            places.append(np.insert(found + which, firsts[1:], 0))
+            found += len(new)
             folded = data.copy()
             folded[(folded >= 65) & (folded <= 90)] += 32
             heads.append(new), texts.append(take_words(folded, starts[example], ends[example]))
-        self.sizes = np.concatenate(sizes)
-        self.keys, self.which = np.unique(np.concatenate(keys), return_inverse=True)
-        trains = np.repeat(~table["held_out"].to_numpy().astype(bool), self.sizes)
-        self.counts = np.bincount(self.which[trains], minlength=len(self.keys))
-        self.heads, first = np.unique(np.concatenate(heads), return_index=True)
+        self.sizes, tokens = np.concatenate(sizes), np.concatenate(tokens)
+        self.heads, first, which = np.unique(np.concatenate(heads), return_index=True, return_inverse=True)
+        self.word = which[np.concatenate(places)]
         self.spelled = pa.concat_arrays(texts).take(pa.array(first))
-        self.part = self.of_part(self.keys)
+        context = (np.concatenate([[END_WORD], tokens[:-1]]) & np.uint64(CONTEXTS - 1)).astype(np.int64)
+        self.pairs, self.which = np.unique(self.word << CONTEXT_BITS | context, return_inverse=True)
+        trains = np.repeat(~table["held_out"].to_numpy().astype(bool), self.sizes)
+        self.counts = np.bincount(self.which[trains], minlength=len(self.pairs))
+        self.part = self.of_part(self.heads)
 
     def of_part(self, keys: np.ndarray) -> np.ndarray:
         return ((keys >> np.uint64(32)) * np.uint64(self.parts) >> np.uint64(32)).astype(np.int64)
 
-    def ask(self, chunk: int) -> pa.Table:
-        rows, heads = [], self.of_part(self.heads)
+    def of_each_part(self) -> Iterator[tuple[int, slice, slice]]:
+        """(part, its words, its pairs)"""
         for p in np.unique(self.part):
-            k, w = slice(*np.searchsorted(self.part, (p, p + 1))), slice(*np.searchsorted(heads, (p, p + 1)))
+            w = np.searchsorted(self.part, (p, p + 1))
+            yield int(p), slice(*w), slice(*np.searchsorted(self.pairs, w << CONTEXT_BITS))
+
+    def ask(self, chunk: int) -> pa.Table:
+        rows = []
+        for p, w, k in self.of_each_part():
             words = self.spelled[w].to_pylist()
-            rows.append((int(p), chunk, self.keys[k].tobytes(), self.counts[k].astype(np.uint32).tobytes(),
-                         self.heads[w].tobytes(), np.array([len(x) for x in words], np.uint32).tobytes(), b"".join(words)))
+            rows.append((p, chunk, *pair_columns(self.pairs[k] - (w.start << CONTEXT_BITS), self.counts[k], len(words)),
+                         planes(self.heads[w]), planes(np.array([len(x) for x in words], np.uint32)), b"".join(words)))
         return pa.table([pa.array(x, t) for x, t in zip(zip(*rows), ASKED.types)], schema=ASKED)
 
     def scores(self, answers: pa.Table, tokens: int, words: int) -> pa.Table:
-        logs, counts = np.zeros(len(self.keys)), np.zeros(len(self.keys), np.int64)
-        for p, a, c in zip(*(answers[x].to_pylist() for x in ("part", "logs", "counts"))):
-            k = slice(*np.searchsorted(self.part, (p, p + 1)))
-            logs[k], counts[k] = np.frombuffer(a, np.float32), np.frombuffer(c, np.uint32)
+        logs, counts = np.zeros(len(self.pairs)), np.zeros(len(self.heads), np.int64)
+        told = {p: (a, c) for p, a, c in zip(*(answers[x].to_pylist() for x in ("part", "logs", "counts")))}
+        for p, w, k in self.of_each_part():
+            logs[k], counts[w] = from_planes(told[p][0], np.float32), from_planes(told[p][1], np.uint32)
         starts = np.cumsum(self.sizes) - self.sizes
         base = np.log10((counts + 1) / (tokens + words + 1))
-        sums = [np.add.reduceat(x[self.which], starts) for x in ((counts > 0).astype(np.int64), base, logs)]
+        sums = [np.add.reduceat(x, starts) for x in ((counts > 0).astype(np.int64)[self.word], base[self.word], logs[self.which])]
         n = len(self.sizes)
         return pa.table([self.table["doc_id"], self.table["held_out"], pa.array(self.sizes), pa.array(sums[0]),
                          pa.array(np.full(n, tokens)), pa.array(sums[1]), pa.array(sums[2])],
                         ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
 
-ASKED = pa.schema([("part", pa.int32()), ("chunk", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()),
-                   ("heads", pa.binary()), ("sizes", pa.binary()), ("letters", pa.binary())])
-ASKED_SQL = "part int, chunk int, keys binary, counts binary, heads binary, sizes binary, letters binary"
+def pair_columns(pairs: np.ndarray, counts: np.ndarray, words: int) -> tuple[bytes, bytes, bytes]:
+    """Sorted pairs of so many words: pairs per word, their contexts and counts."""
+    fans = np.bincount(pairs >> CONTEXT_BITS, minlength=words)
+    return tuple(planes(x.astype(np.uint32)) for x in (fans, pairs & (CONTEXTS - 1), counts))
+
+
+ASKED = pa.schema([("part", pa.int32()), ("chunk", pa.int32()), ("fans", pa.binary()), ("contexts", pa.binary()),
+                   ("counts", pa.binary()), ("heads", pa.binary()), ("sizes", pa.binary()), ("letters", pa.binary())])
+ASKED_SQL = "part int, chunk int, fans binary, contexts binary, counts binary, heads binary, sizes binary, letters binary"
 
 
 def joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
-    return np.concatenate([np.frombuffer(x, kind) for x in table[column].to_pylist()])
+    return np.concatenate([from_planes(x, kind) for x in table[column].to_pylist()])
 
 
 class Seats:
     """All (word, context) pairs of one part and their seating."""
 
     def __init__(self, table: pa.Table):
-        self.keys, self.which = np.unique(joined(table, "keys", np.uint64), return_inverse=True)
-        self.counts = np.bincount(self.which, joined(table, "counts", np.uint32), len(self.keys)).astype(np.int64)
+        self.heads, first, self.asked = np.unique(joined(table, "heads", np.uint64), return_index=True, return_inverse=True)
+        pairs = np.repeat(self.asked, joined(table, "fans", np.uint32)) << CONTEXT_BITS | joined(table, "contexts", np.uint32)
+        self.pairs, self.which = np.unique(pairs, return_inverse=True)
+        self.counts = np.bincount(self.which, joined(table, "counts", np.uint32), len(self.pairs)).astype(np.int64)
         sizes = joined(table, "sizes", np.uint32).astype(np.int64)
-        self.heads, first = np.unique(joined(table, "heads", np.uint64), return_index=True)
         text = joined(table, "letters", np.uint8)
         ends, self.sizes = np.cumsum(sizes)[first], sizes[first]
         inner = np.arange(self.sizes.sum()) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
         self.text = text[np.repeat(ends - self.sizes, self.sizes) + inner]
-        self.context = (self.keys & LOW).astype(np.int64)
-        self.word = np.searchsorted(self.heads, self.keys & ~LOW)
+        self.context, self.word = self.pairs & (CONTEXTS - 1), self.pairs >> CONTEXT_BITS
         self.seen = np.bincount(self.word, self.counts, len(self.heads)).astype(np.int64)
         self.part = table["part"][0].as_py()
 
     def packed(self) -> pa.Table:
         """The part's training pairs in one row, for the sweeps."""
         k, w = self.counts > 0, self.seen > 0
+        place = np.cumsum(w) - 1
+        pairs = place[self.word[k]] << CONTEXT_BITS | self.context[k]
         return pa.table([pa.array([x], t) for x, t in zip((
-            self.part, 0, self.keys[k].tobytes(), self.counts[k].astype(np.uint32).tobytes(), self.heads[w].tobytes(),
-            self.sizes[w].astype(np.uint32).tobytes(), self.text[np.repeat(w, self.sizes)].tobytes()), ASKED.types)], schema=ASKED)
+            self.part, 0, *pair_columns(pairs, self.counts[k], int(w.sum())), planes(self.heads[w]),
+            planes(self.sizes[w].astype(np.uint32)), self.text[np.repeat(w, self.sizes)].tobytes()), ASKED.types)], schema=ASKED)
 
     def sweep(self, rng: np.random.Generator, shared: dict, spelled: np.ndarray, rounds: int = 2) -> tuple[np.ndarray, ...]:
         """Seats every dish; returns tables per pair and word, and the logarithm
@@ -231,17 +256,19 @@ class Seats:
 
     def answers(self, table: pa.Table, shared: dict, letters: LetterModel) -> pa.Table:
         spelled = letters.log_probabilities(self.text, self.sizes)
-        rng, p = np.random.default_rng(self.part), np.full(len(self.keys), -np.inf)
+        rng, p = np.random.default_rng(self.part), np.full(len(self.pairs), -np.inf)
         d = shared["discount"]
         for _ in range(SAMPLES):
             tables, _, parent = self.sweep(rng, shared, spelled)
             rest = np.log(STRENGTH + d * shared["tables"])[self.context] + parent[self.word]
             p = np.logaddexp(p, log_sum(self.counts - d * tables, rest)
                              - np.log(SAMPLES * (STRENGTH + shared["customers"]))[self.context])
-        logs, counts = (p / np.log(10)).astype(np.float32)[self.which], self.seen[self.word].astype(np.uint32)[self.which]
-        cuts = np.cumsum([len(x) // 8 for x in table["keys"].to_pylist()])[:-1]
-        return pa.table([table["chunk"], table["part"]] + [pa.array([a.tobytes() for a in np.split(x, cuts)], pa.binary())
-                                                          for x in (logs, counts)], ["chunk", "part", "logs", "counts"])
+        answers = []
+        for x, column in (((p / np.log(10)).astype(np.float32)[self.which], "contexts"), (self.seen.astype(np.uint32)[self.asked], "heads")):
+            width = 4 if column == "contexts" else 8
+            cuts = np.cumsum([len(y) // width for y in table[column].to_pylist()])[:-1]
+            answers.append(pa.array([planes(a) for a in np.split(x, cuts)], pa.binary()))
+        return pa.table([table["chunk"], table["part"], *answers], ["chunk", "part", "logs", "counts"])
 
 
 def totals(seats: DataFrame, shared: dict | None, letters: LetterModel | None, sweep: int) -> dict:
@@ -250,19 +277,29 @@ def totals(seats: DataFrame, shared: dict | None, letters: LetterModel | None, s
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, model = sent.value
+        sums = np.zeros(2 * CONTEXTS + BLOCK, np.int64)
         for batch in batches:
             for i in range(batch.num_rows):
                 s = Seats(pa.Table.from_batches([batch.slice(i, 1)]))
                 tables, root = np.minimum(s.counts, 1), np.minimum(s.seen, 1)
                 if known:
                     tables, root, _ = s.sweep(np.random.default_rng((s.part, sweep)), known, model.log_probabilities(s.text, s.sizes))
-                per = [np.bincount(s.context, x, CONTEXTS) for x in (tables, s.counts)]
-                rest = [root.sum(), (s.seen > 0).sum(), (s.counts == 1).sum(), (s.counts == 2).sum()]
-                values = np.concatenate([*per, rest]).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], ["place", "n"])
-
-    got = {x.place: x.n for x in seats.mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).collect()}
-    v = np.array([got.get(i, 0) for i in range(2 * CONTEXTS + 4)], np.int64)
+                for k, x in enumerate((tables, s.counts)):
+                    sums[k * CONTEXTS:(k + 1) * CONTEXTS] += np.bincount(s.context, x, CONTEXTS).astype(np.int64)
+                sums[2 * CONTEXTS:][:4] += root.sum(), (s.seen > 0).sum(), (s.counts == 1).sum(), (s.counts == 2).sum()
+        blocks = sums.reshape(-1, BLOCK)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(blocks))), pa.array([planes(x) for x in blocks], pa.binary())], ["block", "sums"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(from_planes(x, np.int64) for x in table["sums"].to_pylist())
+        return pa.table([table["block"][:1], pa.array([planes(total)], pa.binary())], ["block", "sums"])
+
+    kind = "block long, sums binary"
+    got = seats.mapInArrow(count, kind).groupBy("block").applyInArrow(add, kind).toArrow()
+    v = np.zeros((2 * CONTEXTS // BLOCK + 1, BLOCK), np.int64)
+    for block, sums in zip(got["block"].to_pylist(), got["sums"].to_pylist()):
+        v[block] = from_planes(sums, np.int64)
+    v = v.ravel()[:2 * CONTEXTS + 4]
     once, twice = int(v[-2]), int(v[-1])
     return {"tables": v[:CONTEXTS], "customers": v[CONTEXTS:2 * CONTEXTS], "root_tables": int(v[-4]), "words": int(v[-3]),
             "discount": min(0.95, max(0.1, once / max(1, once + 2 * twice)))}
@@ -289,8 +326,8 @@ def score_documents(docs: DataFrame, folds: int = 7, fold: int = 2) -> DataFrame
 
     def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield from Words(pa.Table.from_batches([batch]), parts).ask(0).to_batches()
+            for row, _, offsets in slices(batch.column("text"), TRAINING_BYTES):
+                yield from Words(pa.Table.from_batches([batch.slice(row, len(offsets) - 1)]), parts).ask(0).to_batches()
 
     seats = stored(rows.where(~F.col("held_out")).mapInArrow(ask_all, ASKED_SQL).groupBy("part").applyInArrow(
         lambda table: Seats(table).packed(), ASKED_SQL), "word-counts")

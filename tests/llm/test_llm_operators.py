@@ -68,6 +68,14 @@ def test_every_letter_of_a_long_word_counts(spark):
     assert got[held[1]] / got[held[0]] == pytest.approx(20, rel=0.1)
 
 
+def test_a_word_depends_on_the_word_right_before_it(spark):
+    r, held = random.Random(3), [i for i in range(100, 200) if zlib.crc32(str(i).encode()) % 7 == 2]
+    rows = [(i, " ".join(r.choice(("morning coffee", "evening theatre")) for _ in range(30))) for i in range(40)]
+    rows += [(held[0], "morning coffee evening theatre " * 10), (held[1], "morning theatre evening coffee " * 10)]
+    got = {r.doc_id: r.score for r in wordmodel.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[held[0]] > got[held[1]] + 20
+
+
 def test_letter_model_sums_to_one():
     text = np.frombuffer(b"thethisthat", np.uint8)
     cells, n = np.unique(wordmodel.letter_cells(text, np.array([3, 4, 4]))[0], return_counts=True)
