@@ -81,10 +81,10 @@ def signed(x: np.ndarray) -> np.ndarray:
 
 
 def sketch(s: np.ndarray) -> np.ndarray:
-    """One bit for each value of the hashes' last digits, at least half as many as
+    """One bit for each value of the hashes' last digits, at least as many as
     there are shingles: whether an odd number of shingles has it. A shingle that
     only one of two sets has changes one bit at most."""
-    width = min(max(64, 1 << ((len(s) + 1) // 2 - 1).bit_length()), WIDEST_SKETCH)
+    width = min(max(64, 1 << (len(s) - 1).bit_length()), WIDEST_SKETCH)
     odd = np.bincount((s & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
@@ -218,12 +218,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     classed = shared_by_several(prefixes(docs, frequent), "doc_id").join(
         member.where("doc_id = rep").select("doc_id").distinct(), "doc_id", "left_semi")
-    met = stored(shared_by_several(classed, "doc_id"), "shared-prefixes")
+    first = F.min(F.struct("doc_id", "n", "shared", "place")).over(Window.partitionBy("shingle"))
+    met = stored(shared_by_several(classed.withColumn("first", first), "doc_id"), "shared-prefixes")
     sketches = facts.where("n > 0").join(met.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sketches = stored(sketches.select("doc_id", "sketch", F.col("n").cast("int").alias("n")), "sketches")
 
-    first = met.groupBy("shingle").agg(F.min(F.struct("doc_id", "n", "shared", "place")).alias("p")).select("shingle", "p.*")
-    pairs = candidates(first, met, F.col("x.doc_id") < F.col("y.doc_id"))
+    pairs = met.select(F.col("first").alias("x"), F.struct("doc_id", "n", "shared", "place").alias("y"))
+    pairs = sharing_enough(pairs.where((F.col("x.doc_id") < F.col("y.doc_id")) & may_link()))
     for side in ("a", "b"):
         pairs = pairs.join(sketches.select(F.col("doc_id").alias(side), F.struct("sketch", "n").alias(f"of_{side}")), side)
     close = sketch_distance(F.col("of_a.sketch"), F.col("of_b.sketch")) <= most_differing(F.col("of_a.n"), F.col("of_b.n"))
@@ -231,9 +232,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = stored(linked_pairs(tried, docs), "first-links")
 
     joined = components(links)
-    placed = met.join(joined, met.doc_id == joined.node, "left").select(*met.columns, F.coalesce("component", "doc_id").alias("c"))
-    placed = stored(shared_by_several(placed, "c").join(sketches.drop("n"), "doc_id"), "open-prefixes")
-    across = candidates(placed, placed, (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.c") != F.col("y.c")), sketched=True)
+    placed = met.drop("first").join(joined, met.doc_id == joined.node, "left").withColumn("c", F.coalesce("component", "doc_id"))
+    placed = shared_by_several(placed.drop("node", "component").join(sketches.drop("n"), "doc_id"), "c")
+    close = sketch_distance(F.col("x.sketch"), F.col("y.sketch")) <= most_differing(F.col("x.n"), F.col("y.n"))
+    across = sharing_enough(placed.alias("x").join(placed.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (
+        F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.c") != F.col("y.c")) & may_link() & close))
     later = linked_pairs(stored(across.join(tried, ["a", "b"], "left_anti"), "later-candidates"), docs)
     final = components(links.union(later))
     return member.join(final, member.rep == final.node, "left").select(
@@ -257,20 +260,20 @@ def most_differing(n: Column, m: Column) -> Column:
     return n + m - 2 * least_common(n, m)
 
 
-def candidates(xs: DataFrame, ys: DataFrame, chosen: Column, sketched: bool = False) -> DataFrame:
-    """Pairs ``a, b`` of prefix entries' documents that may link. A link needs
-    ``least`` common shingles, so the k-th of them in the global order has
+def may_link() -> Column:
+    """Whether prefix entries ``x`` and ``y`` of one shingle count for a link. It
+    needs ``least`` common shingles, so the k-th of them in the global order has
     ``least - k`` behind it in both sets: only earlier places count."""
     n, m, k = F.col("x.n"), F.col("y.n"), F.least("x.shared", "y.shared")
     least = least_common(n, m)
     early = (F.col("x.place") < n - least + k) & (F.col("y.place") < m - least + k)
-    fitting = 100 * F.least(n, m) >= THRESHOLD_PERCENT * F.greatest(n, m)
-    wanted = chosen & fitting & early
-    if sketched:
-        wanted &= sketch_distance(F.col("x.sketch"), F.col("y.sketch")) <= most_differing(n, m)
-    met = xs.alias("x").join(ys.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & wanted)
+    return (100 * F.least(n, m) >= THRESHOLD_PERCENT * F.greatest(n, m)) & early
+
+
+def sharing_enough(met: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` of documents with enough common entries ``x, y``."""
     return met.groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).agg(
-        F.count(F.lit(1)).alias("shared"), F.max(k).alias("k")).where("shared >= k").select("a", "b")
+        F.count(F.lit(1)).alias("common"), F.max(F.least("x.shared", "y.shared")).alias("k")).where("common >= k").select("a", "b")
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:

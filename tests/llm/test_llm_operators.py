@@ -76,6 +76,14 @@ def test_a_word_depends_on_the_word_right_before_it(spark):
     assert got[held[0]] > got[held[1]] + 20
 
 
+def test_sketches_tell_sets_apart_that_cannot_link():
+    rng, apart = np.random.default_rng(4), 0
+    for _ in range(20):  # 165 of 200 shingles in common; a link needs 178, so at most 44 may differ
+        x = rng.integers(0, 1 << 63, 235, dtype=np.uint64)
+        apart += int(np.bitwise_count(neardup.sketch(x[:200]) ^ neardup.sketch(x[35:])).sum()) > 44
+    assert apart >= 16
+
+
 def test_letter_model_sums_to_one():
     text = np.frombuffer(b"thethisthat", np.uint8)
     cells, n = np.unique(wordmodel.letter_cells(text, np.array([3, 4, 4]))[0], return_counts=True)
