@@ -81,7 +81,7 @@ def test_sketches_tell_sets_apart_that_cannot_link():
     for _ in range(20):  # 165 of 200 shingles in common; a link needs 178, so at most 44 may differ
         x = rng.integers(0, 1 << 63, 235, dtype=np.uint64)
         apart += int(np.bitwise_count(neardup.sketch(x[:200]) ^ neardup.sketch(x[35:])).sum()) > 44
-    assert apart >= 16
+    assert apart >= 18
 
 
 def test_letter_model_sums_to_one():
