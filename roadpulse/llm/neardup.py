@@ -80,6 +80,11 @@ def signed(x: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(x).view(np.int64)
 
 
+def digest(s: np.ndarray) -> np.uint64:
+    """The same value for equal sets only."""
+    return mixed(s + np.uint64(len(s))).sum()
+
+
 def sketch(s: np.ndarray) -> np.ndarray:
     """One bit for each value of the hashes' last digits, at least as many as
     there are shingles: whether an odd number of shingles has it. A shingle that
@@ -110,7 +115,7 @@ def summaries(docs: DataFrame) -> DataFrame:
             sizes, digests, held = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.uint64), []
             sketches = []
             for row, s in shingle_sets(batch.column("text")):
-                sizes[row], digests[row] = len(s), mixed(s + np.uint64(len(s))).sum()
+                sizes[row], digests[row] = len(s), digest(s)
                 held.append(s)
                 sketches.append(sketch(s) if len(s) else s.view(np.int64))
             seen, n = np.unique(np.concatenate(held), return_counts=True)
@@ -150,28 +155,29 @@ def chosen_prefix(s: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> tu
 
 
 def prefixes(docs: DataFrame, frequent: pa.Table) -> DataFrame:
-    """``shingle, doc_id, n, shared, place``: the entries of all prefixes."""
+    """``shingle, doc_id, digest, n, shared, place``: the entries of all prefixes."""
     hashes = frequent["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     shared = docs.sparkSession.sparkContext.broadcast((hashes[order], frequent["n"].to_numpy()[order]))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, sizes, needs, parts = [], [], [], []
+            rows, digests, sizes, needs, parts = [], [], [], [], []
             for row, s in shingle_sets(batch.column("text")):
                 if len(s):
                     part, k = chosen_prefix(s, *shared.value)
-                    rows.append(row), sizes.append(len(s)), needs.append(k), parts.append(part)
+                    rows.append(row), digests.append(digest(s)), sizes.append(len(s)), needs.append(k), parts.append(part)
             if parts:
                 lengths = [len(p) for p in parts]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(signed(np.concatenate(parts))), batch.column("doc_id").take(pa.array(np.repeat(rows, lengths))),
+                    pa.array(signed(np.repeat(digests, lengths))),
                     pa.array(np.repeat(sizes, lengths).astype(np.int32)), pa.array(np.repeat(needs, lengths).astype(np.int32)),
                     pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in lengths]))],
-                    ["shingle", "doc_id", "n", "shared", "place"])
+                    ["shingle", "doc_id", "digest", "n", "shared", "place"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    return rows.mapInArrow(emit, "shingle long, doc_id long, n int, shared int, place int")
+    return rows.mapInArrow(emit, "shingle long, doc_id long, digest long, n int, shared int, place int")
 
 
 def packed_sets(docs: DataFrame) -> DataFrame:
@@ -216,10 +222,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = stored(documents.where("n > 0").groupBy("digest", "n").agg(F.min("doc_id").alias("rep")), "shingle-classes")
     member = stored(documents.join(classes, ["digest", "n"], "left").select("doc_id", "n", "rep"), "shingle-members")
 
-    classed = shared_by_several(prefixes(docs, frequent), "doc_id").join(
-        member.where("doc_id = rep").select("doc_id").distinct(), "doc_id", "left_semi")
+    classed = one_of_each_class(shared_by_several(prefixes(docs, frequent), "digest"))
     first = F.min(F.struct("doc_id", "n", "shared", "place")).over(Window.partitionBy("shingle"))
-    met = stored(shared_by_several(classed.withColumn("first", first), "doc_id"), "shared-prefixes")
+    met = stored(compared_again(shared_by_several(classed.withColumn("first", first), "doc_id")), "shared-prefixes")
     sketches = facts.where("n > 0").join(met.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sketches = stored(sketches.select("doc_id", "sketch", F.col("n").cast("int").alias("n")), "sketches")
 
@@ -232,8 +237,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = stored(linked_pairs(tried, docs), "first-links")
 
     joined = components(links)
-    placed = met.drop("first").join(joined, met.doc_id == joined.node, "left").withColumn("c", F.coalesce("component", "doc_id"))
-    placed = shared_by_several(placed.drop("node", "component").join(sketches.drop("n"), "doc_id"), "c")
+    placed = met.where("again").drop("first", "again").join(joined, met.doc_id == joined.node, "left")
+    placed = placed.withColumn("c", F.coalesce("component", "doc_id")).drop("node", "component")
+    placed = shared_by_several(placed, "c").join(sketches.drop("n"), "doc_id")
     close = sketch_distance(F.col("x.sketch"), F.col("y.sketch")) <= most_differing(F.col("x.n"), F.col("y.n"))
     across = sharing_enough(placed.alias("x").join(placed.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (
         F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.c") != F.col("y.c")) & may_link() & close))
@@ -250,6 +256,23 @@ def shared_by_several(entries: DataFrame, what: str) -> DataFrame:
         "low < high").drop("low", "high")
 
 
+def one_of_each_class(entries: DataFrame) -> DataFrame:
+    """Equal sets have equal prefixes: of their entries, those of the smallest
+    document stay. They lie together already, dealt by shingle."""
+    return entries.groupBy("shingle", "digest", "n", "shared", "place").agg(F.min("doc_id").alias("doc_id")).drop("digest")
+
+
+def compared_again(met: DataFrame) -> DataFrame:
+    """Adds ``again``: whether an entry can still bring a new pair once all others of
+    its shingle were compared with the ``first``. Where the first needs only one
+    common shingle, that settled all its pairs."""
+    same = Window.partitionBy("shingle")
+    settled = (F.struct("doc_id", "n", "shared", "place") == F.col("first")) & (F.col("shared") == 1)
+    left = F.when(~settled, F.col("doc_id"))
+    return met.withColumns({"low": F.min(left).over(same), "high": F.max(left).over(same)}).withColumn(
+        "again", ~settled & (F.col("low") < F.col("high"))).drop("low", "high")
+
+
 def least_common(n: Column, m: Column) -> Column:
     """Shingles that linked sets of these sizes share at least."""
     return F.ceil(THRESHOLD_PERCENT * (n + m) / (100 + THRESHOLD_PERCENT) - 1e-6)

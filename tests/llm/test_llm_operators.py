@@ -167,6 +167,33 @@ def test_near_duplicates(docs):
     assert sorted(r.doc_id for r in neardup.one_of_each(docs).collect()) == [1, *range(5, 14)]
 
 
+def test_near_copies_against_brute_force(spark):
+    r, texts = random.Random(8), []
+    for group in range(3):
+        base = prose(40 + group, 120).split()
+        for _ in range(12):
+            changed = list(base)
+            for k in r.sample(range(120), r.randrange(4)):
+                changed[k] = f"new{r.randrange(10**6)}"
+            texts.append(" ".join(changed))
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(116)} for t in texts]
+    smallest = list(range(len(texts)))
+    for _ in texts:
+        smallest = [min(smallest[j] for j, y in enumerate(sets) if 100 * len(x & y) >= 80 * len(x | y)) for x in sets]
+    got = neardup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [x.component_id for x in sorted(got)] == smallest
+
+
+def test_copies_and_settled_entries_are_not_compared_again(spark):
+    columns = "shingle long, doc_id long, digest long, n int, shared int, place int"
+    entries = [(1, 5, 50, 9, 1, 0), (1, 7, 70, 9, 1, 0), (1, 8, 70, 9, 1, 0),
+               (2, 5, 50, 9, 1, 1), (2, 6, 60, 9, 1, 1), (2, 7, 70, 9, 2, 1), (3, 4, 40, 9, 2, 0), (3, 7, 70, 9, 2, 0)]
+    met = neardup.one_of_each_class(spark.createDataFrame(entries, columns)).withColumn(
+        "first", F.expr("min(struct(doc_id, n, shared, place)) over (partition by shingle)"))
+    assert sorted((x.shingle, x.doc_id, x.again) for x in neardup.compared_again(met).collect()) == [
+        (1, 5, False), (1, 7, False), (2, 5, False), (2, 6, True), (2, 7, True), (3, 4, True), (3, 7, True)]
+
+
 def test_repeated_passages_against_brute_force(spark, docs, scratch):
     docs.write.parquet(f"{scratch}/documents.parquet")
     left = {r.doc_id: r for r in repeats.remove_repeats(docs).collect()}
